@@ -21,6 +21,7 @@ from ledgerlens.functions.ledger import (
 )
 from ledgerlens.operators.columns import derive_columns, drop_columns, select_columns
 from ledgerlens.operators.dedup import group_count
+from ledgerlens.plans import account_reports as R
 from ledgerlens.plans import ledger as L
 from ledgerlens.plans import statement_job as J
 from ledgerlens.session import output_dir
@@ -203,7 +204,7 @@ FROM survivors GROUP BY Account_No, strftime(DATE, '%Y-%m')"""
 
 ACCOUNT_CLOSING_BALANCE_SQL = f"""
 SELECT Account_No, max(day) AS last_day,
-       arg_max(BALANCE_AMT, (day, LINE_ID)) AS closing_balance
+       arg_max_null(BALANCE_AMT, (day, LINE_ID)) AS closing_balance
 FROM (SELECT Account_No, {_DAY.format(c='DATE')} AS day, LINE_ID, BALANCE_AMT FROM bank_txn)
 WHERE day IS NOT NULL GROUP BY Account_No"""
 
@@ -510,3 +511,35 @@ def statement_job_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = J.run_statement_job(spark, table_path(data_dir, "bank_txn"),
                                 output_dir(spark, "statement_job"))
     return J.statement_job_outputs(spark, paths)["totals"]
+
+
+# -- per-account reports ---------------------------------------------------------------
+
+def account_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account and day: deduplicated line count and withdrawal and deposit totals."""
+    return R.daily_summary(statement_lines(spark, data_dir))
+
+
+def account_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated withdrawals and deposits per account and calendar month."""
+    return R.monthly_totals(statement_lines(spark, data_dir))
+
+
+def account_closing_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's last posting day and the balance on its last line."""
+    return R.closing_balance(statement_lines(spark, data_dir))
+
+
+def cheque_totals_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and value of cheque lines per account."""
+    return R.cheque_totals(statement_lines(spark, data_dir))
+
+
+def duplicate_rate_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each account's lines repeat a transaction."""
+    return R.duplicate_rate(statement_lines(spark, data_dir))
+
+
+def active_accounts_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of active accounts per calendar month."""
+    return R.active_accounts_per_month(statement_lines(spark, data_dir))
