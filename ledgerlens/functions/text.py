@@ -7,14 +7,14 @@ pandas UDF, for transforms Spark has no expression for.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerlens.session import ship_by_value
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -52,9 +52,10 @@ def apply_text_function(fn: Callable[[str], str], text: Column | str) -> Column:
     without calling it. The function is shipped by value, so workers need not be able to
     import the module that defines it and every worker runs the same code.
     """
-    module = sys.modules.get(getattr(fn, "__module__", ""), None)
-    if module is not None and module.__name__ not in ("builtins", "__main__"):
-        cloudpickle.register_pickle_by_value(module)
+    module = getattr(fn, "__module__", "") or ""
+    if module not in ("builtins", "__main__"):
+        ship_by_value(module)
+    ship_by_value(__name__)
 
     def run(values: pd.Series) -> pd.Series:
         return values.map(fn, na_action="ignore")

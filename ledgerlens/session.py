@@ -77,3 +77,20 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
+
+
+def ship_by_value(module_name: str) -> None:
+    """Send a module's functions to Python workers by value rather than by import path.
+
+    Functions that run in Python workers (pandas UDFs, stateful group functions) are
+    normally pickled as references to their module, which then must be importable on
+    every executor. Shipping by value makes the workers run exactly the driver's code
+    without installing the package there.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    module = sys.modules.get(module_name)
+    if module is not None:
+        cloudpickle.register_pickle_by_value(module)
