@@ -222,6 +222,18 @@ SELECT Account_No, SUM(n)::BIGINT AS lines, count(*) AS transactions,
        (SUM(n) - count(*)) / SUM(n) AS duplicate_share
 FROM k GROUP BY Account_No"""
 
+VALUE_DATE_LAG_SQL = f"""
+WITH d AS (
+  SELECT Account_No,
+         date_diff('day', {_DAY.format(c='DATE')},
+                   coalesce({_DAY.format(c='VALUE_DATE')},
+                            CASE WHEN regexp_full_match(VALUE_DATE, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')
+                                 THEN CAST(try_strptime(VALUE_DATE, '%d/%m/%Y') AS DATE) END)) AS lag
+  FROM bank_txn)
+SELECT Account_No, count(*) AS dated_lines, avg(lag) AS mean_lag_days,
+       min(lag) AS min_lag_days, max(lag) AS max_lag_days
+FROM d WHERE lag IS NOT NULL GROUP BY Account_No"""
+
 DAILY_TOTALS_SQL = f"""
 SELECT day, count(*) AS lines, {_money('WITHDRAWAL_AMT')} AS withdrawals,
        {_money('DEPOSIT_AMT')} AS deposits
@@ -543,3 +555,8 @@ def duplicate_rate_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
 def active_accounts_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of active accounts per calendar month."""
     return R.active_accounts_per_month(statement_lines(spark, data_dir))
+
+
+def value_date_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account, how many days the value day trails the posting day."""
+    return R.value_date_lag(statement_lines(spark, data_dir))

@@ -52,6 +52,7 @@ CASES = [
     (Q.account_closing_balance, Q.ACCOUNT_CLOSING_BALANCE_SQL),
     (Q.cheque_totals_per_account, Q.CHEQUE_TOTALS_SQL),
     (Q.duplicate_rate_per_account, Q.DUPLICATE_RATE_SQL),
+    (Q.value_date_lag, Q.VALUE_DATE_LAG_SQL),
 ]
 
 
