@@ -384,7 +384,8 @@ WINDOW_START, WINDOW_END = "2024-01-01", "2024-03-31"
 
 def busy_account_large_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of one account above an amount within a day window (chained comparisons)."""
-    lines = L.with_day(_curated(spark, data_dir))
+    # the day window goes through lines_in_range, whose text bounds reach the Parquet scan
+    lines = L.lines_in_range(_curated(spark, data_dir), WINDOW_START, WINDOW_END)
     return (lines.where(F.col("Account_No") == F.lit(BUSY_ACCOUNT))
             .where(F.col("TransactionAmount") > F.lit(LARGE_AMOUNT))
             .where(F.col("DATE") >= F.lit(WINDOW_START).cast("date"))
