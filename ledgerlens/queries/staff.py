@@ -24,9 +24,6 @@ from ledgerlens.operators.joins import (
 from ledgerlens.operators.ranking import with_rank
 from ledgerlens.sources.tables import departments, employees
 
-EMPLOYEE_COLUMNS = ["emp_id", "name", "superior_emp_id", "year_joined", "emp_dept_id",
-                    "gender", "salary"]
-
 # The department id an employee's text denotes, in DuckDB.
 _DEPT_KEY = """CASE WHEN regexp_full_match(trim(e.emp_dept_id, ' '), '[+-]?[0-9]+')
      THEN TRY_CAST(trim(e.emp_dept_id, ' ') AS BIGINT) END"""

@@ -47,13 +47,3 @@ def read_csv_back(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     """Read a folder written by :func:`write_csv` with the schema it was written with."""
     return (spark.read.options(**CSV_WRITE_OPTIONS).option("mode", "PERMISSIVE")
             .schema(schema).csv(path))
-
-
-def data_files(spark: SparkSession, path: str, suffix: str) -> list[str]:
-    """Names of the data files (not markers such as ``_SUCCESS``) in an output folder."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
-    return sorted(n for n in names
-                  if not n.startswith(("_", ".")) and n.endswith(suffix))

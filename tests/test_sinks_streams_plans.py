@@ -15,7 +15,7 @@ from ledgerlens.plans.upsert import create_keyed_table, merge_batch, read_keyed_
 from ledgerlens.queries import ledger as Q
 from ledgerlens.queries import staff as S
 from ledgerlens.sources.sinks import read_csv_back, write_csv
-from ledgerlens.sources.statement_csv import STATEMENT_SCHEMA, read_csv_declared
+from ledgerlens.sources.statement_csv import read_csv_declared
 from ledgerlens.streaming import ledger_streams as ST
 
 
