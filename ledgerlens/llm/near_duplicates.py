@@ -7,9 +7,8 @@ reaches a signature slot fills it, so two texts agree in a slot with a probabili
 to their weighted Jaccard similarity. Bands of slots propose pairs, and the pairs are
 verified on the whole texts.
 
-Within a band's group not all pairs are made: every member is compared with a hub, those
-that no accepted link joins yet are compared with further hubs, twice as many each round,
-until each group is linked up or all its pairs across classes are decided.
+All texts of a band's group are compared, within tasks of bounded size, but only the links
+that join a task's similar texts leave it, at most one for each text.
 """
 
 from __future__ import annotations
@@ -18,15 +17,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected_components
-from ledgerlens.llm.words import WORD_PATTERN, mix, shingles, slices, words_of
+from ledgerlens.llm.words import WORD_PATTERN, mix, shingles, slices, whole_groups, words_of
 from ledgerlens.llm.workers import ship_package, stored
 
 BANDS, ROWS = 20, 5
 SLOTS = BANDS * ROWS
+#: Texts, and their bytes, in a block; a task compares two blocks at a time.
+BLOCK_TEXTS, BLOCK_BYTES = 1000, 8 << 20
+COLUMNS = 4096
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -83,14 +85,58 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def similarities(left: pa.Array, right: pa.Array, words: int) -> np.ndarray:
-    """Weighted Jaccard similarity of each pair of texts, from their whole multisets."""
-    a = multiset(*shingles(words_of(left), words))
-    b = multiset(*shingles(words_of(right), words))
-    _, i, j = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
-    size = len(left)
-    common = np.bincount(a[1][i], np.minimum(a[3][i], b[3][j]), size)
-    return common / np.maximum(np.bincount(a[1], a[3], size) + np.bincount(b[1], b[3], size) - common, 1)
+def similar_texts(column: pa.Array, groups: np.ndarray, words: int, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join all similar texts within each group: index of a text, and of the first it is joined to.
+
+    ``groups`` is sorted. Overlaps are exact: each text is a set of (run, occurrence) tokens,
+    and a product of the 0/1 matrix of texts and tokens counts those that two texts share.
+    """
+    _, owner, hashes, counts = multiset(*shingles(words_of(column), words))
+    owner = np.repeat(owner, counts)
+    occurrence = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+    tokens = mix(np.repeat(hashes, counts) + occurrence.astype(np.uint64) * _STEP)
+    order = np.argsort(owner, kind="stable")
+    owner, tokens = owner[order], tokens[order]
+    sizes = np.bincount(owner, minlength=len(column))
+    cuts = np.flatnonzero(np.diff(groups)) + 1
+    left, right = [], []
+    for lo, hi in zip([0, *cuts], [*cuts, len(column)], strict=True):
+        own = slice(*np.searchsorted(owner, [lo, hi]))
+        joined = _components(_overlaps(owner[own] - lo, tokens[own], hi - lo), sizes[lo:hi], similarity)
+        moved = np.flatnonzero(joined != np.arange(hi - lo))
+        left.append(moved + lo)
+        right.append(joined[moved] + lo)
+    return np.concatenate(left), np.concatenate(right)
+
+
+def _overlaps(owner: np.ndarray, tokens: np.ndarray, size: int) -> np.ndarray:
+    """Number of tokens that each two texts share."""
+    _, column, counts = np.unique(tokens, return_inverse=True, return_counts=True)
+    shared = counts[column] > 1
+    owner, column = owner[shared], np.unique(column[shared], return_inverse=True)[1]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    total = np.zeros((size, size), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        part = slice(*np.searchsorted(column, [start, start + COLUMNS]))
+        held = np.zeros((size, min(COLUMNS, int(column[-1]) + 1 - start)), np.float32)
+        held[owner[part], column[part] - start] = 1
+        total += held @ held.T
+    return total
+
+
+def _components(common: np.ndarray, sizes: np.ndarray, similarity: float) -> np.ndarray:
+    """For each text, the first one that a chain of similar texts leads to."""
+    union = sizes[:, None] + sizes[None, :] - common
+    rows, columns = np.nonzero(common >= (similarity - 1e-9) * np.maximum(union, 1))
+    joined = np.arange(len(sizes))
+    while True:
+        least = joined.copy()
+        np.minimum.at(least, rows, joined[columns])
+        least = least[least]
+        if (least == joined).all():
+            return joined
+        joined = least
 
 
 def _node(text_col: str) -> Column:
@@ -113,16 +159,28 @@ def _banded(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("id", "node", "text").mapInArrow(run, f"id {kind}, node binary, bands array<long>")
 
 
-def _links(pairs: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
-    """The pairs (``a``, ``b``) whose texts are similar enough."""
+def _find_links(groups: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
+    """Links (``a``, ``b``) that join all similar texts among those that share a ``key`` in ``groups``.
+
+    Groups with the same members count once. A large group is dealt into blocks, and each
+    pair of blocks is compared by itself, so no task holds more than two of them.
+    """
+    sizes = groups.join(texts.select("node", F.octet_length("text").alias("bytes")), "node").groupBy("key").agg(
+        F.count("*").alias("n"), F.sum("bytes").alias("bytes"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("set"))
+    blocks = F.greatest(F.ceil(F.col("n") / BLOCK_TEXTS), F.ceil(F.col("bytes") / BLOCK_BYTES)).cast("int")
+    once = sizes.groupBy("n", "set").agg(F.min("key").alias("key"), F.max(blocks).alias("blocks"))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    dealt = (groups.join(once, "key").select("key", "node", own.alias("own"), other.alias("other"))
+             .select(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("part"), "node"))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "left"):
-            alike = similarities(batch["left"], batch["right"], words) >= similarity - 1e-12
-            yield batch.select(["a", "b"]).filter(pa.array(alike))
+        for batch in whole_groups(batches, "part"):
+            a, b = similar_texts(batch["text"], batch["part"].to_numpy(), words, similarity)
+            yield pa.RecordBatch.from_arrays([batch["node"].take(pa.array(x)) for x in (a, b)], ["a", "b"])
 
-    return (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("left")), "a")
-            .join(texts.select(F.col("node").alias("b"), F.col("text").alias("right")), "b")
-            .select("a", "b", "left", "right").mapInArrow(run, "a binary, b binary"))
+    return (dealt.join(texts, "node").select("part", "node", "text").repartition("part").sortWithinPartitions("part")
+            .mapInArrow(run, "a binary, b binary"))
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -160,37 +218,13 @@ def _classified(docs: DataFrame, id_col: str, text_col: str, words: int, similar
     banded = stored(_banded(docs, words), "signatures")
     nodes = banded.filter(F.size("bands") > 0).groupBy("node").agg(F.min("id").alias("id"))
     keys = (banded.filter(F.size("bands") > 0).dropDuplicates(["node"])
-            .select("node", F.explode("bands").alias("band")))
-    groups = keys.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1")
-    members = stored(keys.join(groups, "band"), "band-members")
-    weight = members.groupBy("node").agg(F.sum("size").alias("weight"))
-    named = stored(weight.join(nodes, "node"), "band-nodes")
+            .select("node", F.explode("bands").alias("key")))
+    groups = stored(keys.join(keys.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1"), "key").drop("n"), "groups")
     # Joined on text and id, a text that many documents share is read once and lies in no hot task.
-    texts = stored(docs.join(named.select("node", "id"), ["node", "id"], "left_semi").dropDuplicates(["node", "id"])
-                   .select("node", "text"), "band-texts")
-    members = stored(members.drop("size").join(named.select("node", "weight"), "node")
-                     .withColumn("component", F.col("node")), "band-members")
-    order, hubs, links = [F.desc("weight"), F.col("node")], 1, None
-    while True:
-        first = Window.partitionBy("band").orderBy(*order)
-        hub = (members.withColumn("n", F.row_number().over(first)).filter(F.col("n") <= hubs)
-               .select("band", F.col("node").alias("b"), F.col("component").alias("_other")))
-        pairs = (members.join(hub, "band").filter(F.col("component") != F.col("_other"))
-                 .select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")).distinct())
-        new = stored(_links(pairs, texts, words, similarity), "links")
-        links = new if links is None else links.unionAll(new)
-        classes = stored(connected_components(links), "classes")
-        # Pairs with a hub are decided; a group goes on while it holds several components.
-        members = (members.join(hub.select("band", F.col("b").alias("node")), ["band", "node"], "left_anti")
-                   .drop("component", "share").join(classes, "node", "left")
-                   .withColumn("component", F.coalesce("component", "node")))
-        mixed = members.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-        members = members.join(mixed.filter("lo != hi").select("band"), "band", "left_semi")
-        shares = members.groupBy("band", "component").agg(F.count("*").alias("share"))
-        members = stored(members.join(shares, ["band", "component"]), "band-members")
-        if members.isEmpty():
-            break
-        order, hubs = [F.col("share"), F.desc("weight"), F.col("node")], hubs * 2
+    wanted = groups.select("node").distinct().join(nodes, "node")
+    texts = stored(docs.join(wanted, ["node", "id"], "left_semi").dropDuplicates(["node", "id"])
+                   .select("node", "text"), "group-texts")
+    classes = stored(connected_components(_find_links(groups, texts, words, similarity)), "classes")
     least = (nodes.join(classes, "node").groupBy("component").agg(F.min("id").alias("class_id")))
     joined = classes.join(least, "component").select("node", "class_id")
     alone = nodes.join(joined, "node", "left").select("node", F.coalesce("class_id", "id").alias("class_id"))

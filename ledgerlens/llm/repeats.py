@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.words import Words, inside, slices, window_hashes, words_of
+from ledgerlens.llm.words import Words, inside, slices, whole_groups, window_hashes, words_of
 from ledgerlens.llm.workers import ship_package, stored
 
 PREFIX_WORDS = 10
@@ -92,22 +92,6 @@ def tree_repeats(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
         ["id", "tag", "start", "end"])
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches cut between groups, for rows in the order of ``prefix``."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not len(batch):
-            continue
-        prefix = batch["prefix"].to_numpy()
-        cut = int(np.searchsorted(prefix, prefix[-1]))
-        if cut or (held and held[-1]["prefix"][-1].as_py() != prefix[0]):
-            yield pa.concat_batches([*held, batch.slice(0, cut)])
-            held = []
-        held.append(batch.slice(cut))
-    if held:
-        yield pa.concat_batches(held)
-
-
 def _with_prefixes(docs: DataFrame, window: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -188,7 +172,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
              .select("id", "tag", "start", (F.col("start") + window).alias("end")))
 
     def trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _whole_groups(batches):
+        for batch in whole_groups(batches, "prefix"):
             yield tree_repeats(batch, window)
 
     fragments = suffixes.filter("words IS NOT NULL").select("id", "tag", "start", "prefix", "words")

@@ -69,6 +69,22 @@ def slices(batches: Iterable[pa.RecordBatch], text_col: str, size: int = 4 * PIE
             at = to
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Cut batches between groups, for rows in the order of an integer ``key``."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        keys = batch[key].to_numpy()
+        cut = int(np.searchsorted(keys, keys[-1]))
+        if cut or (held and held[-1][key][-1].as_py() != keys[0]):
+            yield pa.concat_batches([*held, batch.slice(0, cut)])
+            held = []
+        held.append(batch.slice(cut))
+    if held:
+        yield pa.concat_batches(held)
+
+
 def words_of(column: pa.Array, folded: bool = False) -> Words:
     """Find and fingerprint every word of a string column.
 
