@@ -12,8 +12,11 @@ from __future__ import annotations
 
 import heapq
 import re
+from array import array
 from collections.abc import Iterator
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -22,7 +25,9 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.workers import ship_package
 
 MARK = "▁"
-CACHED_SEGMENTS = 400_000
+CACHED_SEGMENTS = 600_000
+#: Texts whose new segments are encoded together.
+TEXTS = 500
 _encoders: dict[str, PieceEncoder] = {}
 
 
@@ -37,7 +42,9 @@ class PieceEncoder:
         self.bytes = {int(lib.id_to_piece(i)[3:5], 16): i for i in range(size) if lib.is_byte(i)}
         skip = {*special, *self.bytes.values()}
         self.ids = {lib.id_to_piece(i): i for i in range(size) if i not in skip}
-        self.order = {p: -lib.get_score(i) for p, i in self.ids.items() if len(p) > 1}
+        merged = sorted((p for p in self.ids if len(p) > 1), key=lambda p: -lib.get_score(self.ids[p]))
+        self.rank = {p: k for k, p in enumerate(merged)}
+        self.length = [len(p) for p in merged]
         self.unknown = lib.unk_id()
         spans_words = any(re.search(f"[^{MARK}]{MARK}", p) for p in self.ids)
         self.segments = re.compile(".+" if spans_words else f"{MARK}+[^{MARK}]*|[^{MARK}]+", re.DOTALL)
@@ -45,28 +52,24 @@ class PieceEncoder:
 
     def encode_segment(self, text: str) -> list[int]:
         """Merge adjacent symbols, best-scored piece first and leftmost among equals."""
-        order = self.order
+        rank, length = self.rank, self.length
         size = len(text)
-        ends = list(range(1, size + 1))
-        before = list(range(-1, size - 1))
-        agenda = [(order[p], i, i + 2) for i in range(size - 1) if (p := text[i:i + 2]) in order]
+        ends = [*range(1, size + 1)]  # of the symbol that starts at a place; 0 once it is merged into another
+        before = [*range(-1, size - 1)]
+        agenda = [rank[p] * size + i for i in range(size - 1) if (p := text[i:i + 2]) in rank]
         heapq.heapify(agenda)
-        alive = [True] * size
         while agenda:
-            _, left, end = heapq.heappop(agenda)
-            if not alive[left]:
+            best, left = divmod(heapq.heappop(agenda), size)
+            end, right = left + length[best], ends[left]
+            if not right or right >= size or ends[right] != end:
                 continue
-            right = ends[left]
-            if right >= size or ends[right] != end or not alive[right]:
-                continue
-            ends[left] = end
-            alive[right] = False
+            ends[left], ends[right] = end, 0
             if end < size:
                 before[end] = left
-                if (p := text[left:ends[end]]) in order:
-                    heapq.heappush(agenda, (order[p], left, ends[end]))
-            if (first := before[left]) >= 0 and (p := text[first:end]) in order:
-                heapq.heappush(agenda, (order[p], first, end))
+                if (p := text[left:ends[end]]) in rank:
+                    heapq.heappush(agenda, rank[p] * size + left)
+            if (first := before[left]) >= 0 and (p := text[first:end]) in rank:
+                heapq.heappush(agenda, rank[p] * size + first)
         out, at = [], 0
         while at < size:
             piece = text[at:ends[at]]
@@ -80,13 +83,14 @@ class PieceEncoder:
         return out
 
     def learn(self, segments: set[str]) -> set[str]:
-        """Encode new segments; returns those where the library's ids were taken instead."""
+        """Encode segments not known yet; returns those where the library's ids were taken instead."""
         if len(self.known) > CACHED_SEGMENTS:
             self.known.clear()
-        wrong = set()
-        new = [s for s in segments if s not in self.known]
+        new = [*(segments - self.known.keys())]
+        # The library puts a mark before each text; a segment without one follows no blank and is left out.
         plain = [s for s in new if s[0] == MARK]
         checks = dict(zip(plain, self.library.encode([s[1:] for s in plain], num_threads=1), strict=True))
+        wrong = set()
         for segment in new:
             ids = self.encode_segment(segment)
             if checks.get(segment, ids) != ids:
@@ -117,40 +121,29 @@ def encode_pieces(docs: DataFrame, model_path: str, text_col: str = "text", add_
     key = f"{model_path}:{len(model)}:{hash(model)}"
     added = ["piece_ids", "decoded", "n_corrected"]
     rest = docs.drop(*[c for c in added if c != text_col])
-    schema = f"piece_ids array<int>, decoded string, n_corrected long"
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = encoder_for(model, key)
         library, known = encoder.library, encoder.known
+        end = [library.eos_id()] if add_end else []
         for column in batches:
-            ids_out, decoded_out, corrected = [], [], []
-            for text in column:
-                parts = encoder.segments.findall(library.normalize(text.as_py() or ""))
-                wrong: set[str] = set()
-                try:
-                    found = [known[s] for s in parts]
-                except KeyError:
-                    wrong = encoder.learn(set(parts))
-                    found = [known[s] if s in known else encoder.encode_segment(s) for s in parts]
-                ids = [i for part in found for i in part]
-                if add_end:
-                    ids.append(library.eos_id())
-                ids_out.append(pa.array(ids, pa.int32()))
-                decoded_out.append(library.decode(ids) if decode else None)
-                corrected.append(sum(s in wrong for s in parts) if wrong else 0)
+            offsets, values, decoded, corrected = [0], array("i"), [], []
+            for at in range(0, len(column), TEXTS):
+                normal = (library.normalize(t.as_py() or "") for t in column[at:at + TEXTS])
+                texts = [encoder.segments.findall(t) for t in normal]
+                wrong = encoder.learn(set(chain.from_iterable(texts)))
+                for segments in texts:
+                    ids = [*chain.from_iterable(map(known.__getitem__, segments)), *end]
+                    values.extend(ids)
+                    offsets.append(len(values))
+                    decoded.append(library.decode(ids) if decode else None)
+                    corrected.append(sum(s in wrong for s in segments) if wrong else 0)
+            lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(values, np.int32)))
             yield pa.StructArray.from_arrays(
-                [_lists(ids_out), pa.array(decoded_out, pa.string()), pa.array(corrected, pa.int64())],
-                names=added)
+                [lists, pa.array(decoded, pa.string()), pa.array(corrected, pa.int64())], names=added)
 
-    encode = F.arrow_udf(run, f"struct<{schema.replace(' ', ':').replace(',:', ',')}>")
+    encode = F.arrow_udf(run, "struct<piece_ids:array<int>,decoded:string,n_corrected:bigint>")
     coded = rest.withColumn("_coded", encode(F.col(text_col)))
     return coded.select(*[F.col(f"`{c}`") for c in rest.columns if c not in added],
                         *[F.col(f"_coded.{c}").alias(c) for c in added])
 
-
-def _lists(arrays: list[pa.Array]) -> pa.ListArray:
-    offsets = [0]
-    for a in arrays:
-        offsets.append(offsets[-1] + len(a))
-    values = pa.concat_arrays(arrays) if arrays else pa.array([], pa.int32())
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
