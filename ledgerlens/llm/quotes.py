@@ -66,15 +66,22 @@ def _originals_before(quotes: DataFrame, originals: DataFrame) -> DataFrame:
 
 
 def _roots(replies: DataFrame) -> DataFrame:
-    """First message and number of replies since, for every ``id`` with its ``parent``."""
-    paths = replies.select("id", F.coalesce("parent", "id").alias("up"), F.col("parent").isNotNull().cast("long").alias("steps"))
+    """First message (``up``) and number of replies since (``steps``) for every ``id`` with its ``parent``.
+
+    Each round, a message that has not reached its first one skips to where the message it
+    points at points. The others are not joined again.
+    """
+    first = F.col("parent").isNull()
+    paths = replies.select("id", F.coalesce("parent", "id").alias("up"), F.when(first, 0).otherwise(1).cast("long").alias("steps"),
+                           first.alias("done"))
     while True:
         paths = stored(paths, "reply-paths")
-        above = paths.filter("steps > 0").select(F.col("id").alias("up"), F.col("up").alias("top"), F.col("steps").alias("more"))
-        if paths.join(above.select("up"), "up", "left_semi").isEmpty():
-            return paths
-        paths = paths.join(above, "up", "left").select(
-            "id", F.coalesce("top", "up").alias("up"), (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"))
+        open_paths = paths.filter("NOT done").drop("done")
+        if open_paths.isEmpty():
+            return paths.drop("done")
+        above = paths.select(F.col("id").alias("up"), F.col("up").alias("top"), F.col("steps").alias("more"), "done")
+        paths = paths.filter("done").unionAll(open_paths.join(above, "up").select(
+            "id", F.col("top").alias("up"), F.col("steps") + F.col("more"), "done"))
 
 
 def link_replies(messages: DataFrame, id_col: str = "message_id", text_col: str = "text") -> DataFrame:
