@@ -10,10 +10,10 @@ call; should one differ, the library's ids are used and counted in ``n_corrected
 
 from __future__ import annotations
 
-import heapq
 import re
 from array import array
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 from itertools import chain
 
 import numpy as np
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.workers import ship_package
 
 MARK = "▁"
-CACHED_SEGMENTS = 600_000
+CACHED_SEGMENTS = 1_200_000
 #: Texts whose new segments are encoded together.
 TEXTS = 500
 _encoders: dict[str, PieceEncoder] = {}
@@ -48,7 +48,7 @@ class PieceEncoder:
         self.unknown = lib.unk_id()
         spans_words = any(re.search(f"[^{MARK}]{MARK}", p) for p in self.ids)
         self.segments = re.compile(".+" if spans_words else f"{MARK}+[^{MARK}]*|[^{MARK}]+", re.DOTALL)
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, tuple[int, ...]] = {}
 
     def encode_segment(self, text: str) -> list[int]:
         """Merge adjacent symbols, best-scored piece first and leftmost among equals."""
@@ -56,25 +56,31 @@ class PieceEncoder:
         size = len(text)
         ends = [*range(1, size + 1)]  # of the symbol that starts at a place; 0 once it is merged into another
         before = [*range(-1, size - 1)]
-        agenda = [rank[p] * size + i for i in range(size - 1) if (p := text[i:i + 2]) in rank]
-        heapq.heapify(agenda)
+        bits = size.bit_length()
+        places = (1 << bits) - 1
+        agenda = [rank[p] << bits | i for i in range(size - 1) if (p := text[i:i + 2]) in rank]
+        heapify(agenda)
         while agenda:
-            best, left = divmod(heapq.heappop(agenda), size)
-            end, right = left + length[best], ends[left]
-            if not right or right >= size or ends[right] != end:
+            best = heappop(agenda)
+            left = best & places
+            right = ends[left]
+            if not right or right >= size:
+                continue
+            end = left + length[best >> bits]
+            if ends[right] != end:
                 continue
             ends[left], ends[right] = end, 0
             if end < size:
                 before[end] = left
                 if (p := text[left:ends[end]]) in rank:
-                    heapq.heappush(agenda, rank[p] * size + left)
-            if (first := before[left]) >= 0 and (p := text[first:end]) in rank:
-                heapq.heappush(agenda, rank[p] * size + first)
-        out, at = [], 0
+                    heappush(agenda, rank[p] << bits | left)
+            if left and (p := text[(first := before[left]):end]) in rank:
+                heappush(agenda, rank[p] << bits | first)
+        out, at, known = [], 0, self.ids
         while at < size:
             piece = text[at:ends[at]]
-            if piece in self.ids:
-                out.append(self.ids[piece])
+            if piece in known:
+                out.append(known[piece])
             elif self.bytes:
                 out += [self.bytes[b] for b in piece.encode()]
             elif not out or out[-1] != self.unknown:
@@ -96,7 +102,7 @@ class PieceEncoder:
             if checks.get(segment, ids) != ids:
                 ids = checks[segment]
                 wrong.add(segment)
-            self.known[segment] = ids
+            self.known[segment] = tuple(ids)
         return wrong
 
 
@@ -126,18 +132,17 @@ def encode_pieces(docs: DataFrame, model_path: str, text_col: str = "text", add_
         encoder = encoder_for(model, key)
         library, known = encoder.library, encoder.known
         end = [library.eos_id()] if add_end else []
-        for column in batches:
-            offsets, values, decoded, corrected = [0], array("i"), [], []
-            for at in range(0, len(column), TEXTS):
-                normal = (library.normalize(t.as_py() or "") for t in column[at:at + TEXTS])
-                texts = [encoder.segments.findall(t) for t in normal]
-                wrong = encoder.learn(set(chain.from_iterable(texts)))
-                for segments in texts:
-                    ids = [*chain.from_iterable(map(known.__getitem__, segments)), *end]
-                    values.extend(ids)
-                    offsets.append(len(values))
-                    decoded.append(library.decode(ids) if decode else None)
-                    corrected.append(sum(s in wrong for s in segments) if wrong else 0)
+        parts = (column[at:at + TEXTS] for column in batches for at in range(0, len(column), TEXTS))
+        for part in parts:
+            texts = [encoder.segments.findall(library.normalize(t.as_py() or "")) for t in part]
+            wrong = encoder.learn(set(chain.from_iterable(texts)))
+            offsets, values, decoded = [0], array("i"), []
+            for segments in texts:
+                ids = [*chain.from_iterable(map(known.__getitem__, segments)), *end]
+                values.extend(ids)
+                offsets.append(len(values))
+                decoded.append(library.decode(ids) if decode else None)
+            corrected = [sum(s in wrong for s in segments) if wrong else 0 for segments in texts]
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(values, np.int32)))
             yield pa.StructArray.from_arrays(
                 [lists, pa.array(decoded, pa.string()), pa.array(corrected, pa.int64())], names=added)
