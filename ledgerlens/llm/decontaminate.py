@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from ledgerlens.llm.words import inside, owners, slices, window_hashes, words_of
-from ledgerlens.llm.workers import ship_package
+from ledgerlens.llm.workers import prepare_workers
 
 SEED_WORDS = 3
 MATCH, MISMATCH, GAP = 2, -1, 1
@@ -131,7 +131,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     than three words, and null texts, match nothing. Repeated documents or items give repeated
     rows. Without items the result is empty.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     items = items.select(F.col(item_id_col).alias("item_id"), F.col(item_text_col).alias("text"))
     schema = T.StructType([T.StructField(id_col, docs.schema[id_col].dataType), items.schema["item_id"],
                            T.StructField("score", T.DoubleType()), T.StructField("start_word", T.LongType()),

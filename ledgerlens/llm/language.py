@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.words import text_bytes
-from ledgerlens.llm.workers import ship_package
+from ledgerlens.llm.workers import prepare_workers
 
 STRETCH = 64
 UNITS = 8
@@ -203,7 +203,7 @@ def identify_languages(docs: DataFrame, network: ByteNetwork, text_col: str = "t
     Every position of the whole text counts. A text that is null or has no letter gets
     ``und``, score 0 and no shares. Input columns with these names are replaced.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     languages = network.languages
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.words import WORD_PATTERN, mix, shingles, slices, whole_groups, words_of
-from ledgerlens.llm.workers import ship_package, stored
+from ledgerlens.llm.workers import prepare_workers, stored
 
 BANDS, ROWS = 20, 5
 SLOTS = BANDS * ROWS
@@ -213,7 +213,7 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 def _classified(docs: DataFrame, id_col: str, text_col: str, words: int, similarity: float) -> DataFrame:
     """``id``, ``node``, ``class_id`` and whether the text has words, for every row."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), _node(text_col).alias("node"))
     banded = stored(_banded(docs, words), "signatures")
     nodes = banded.filter(F.size("bands") > 0).groupBy("node").agg(F.min("id").alias("id"))

@@ -22,10 +22,12 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.workers import ship_package
+from ledgerlens.llm.workers import prepare_workers
 
-MARK = "▁"
-CACHED_SEGMENTS = 1_200_000
+#: The library's word mark, and the blank that stands for it here: texts of single bytes
+#: take less memory.
+MARK, BLANK = "▁", " "
+CACHED_SEGMENTS = 700_000
 #: Texts whose new segments are encoded together.
 TEXTS = 500
 _encoders: dict[str, PieceEncoder] = {}
@@ -41,15 +43,19 @@ class PieceEncoder:
         special = [i for i in range(size) if lib.is_control(i) or lib.is_unknown(i) or lib.is_unused(i)]
         self.bytes = {int(lib.id_to_piece(i)[3:5], 16): i for i in range(size) if lib.is_byte(i)}
         skip = {*special, *self.bytes.values()}
-        self.ids = {lib.id_to_piece(i): i for i in range(size) if i not in skip}
+        self.ids = {lib.id_to_piece(i).replace(MARK, BLANK): i for i in range(size) if i not in skip}
         merged = sorted((p for p in self.ids if len(p) > 1), key=lambda p: -lib.get_score(self.ids[p]))
         self.rank = {p: k for k, p in enumerate(merged)}
         self.length = [len(p) for p in merged]
         self.unknown = lib.unk_id()
-        spans_words = any(re.search(f"[^{MARK}]{MARK}", p) for p in self.ids)
-        self.segments = re.compile(".+" if spans_words else f"{MARK}+[^{MARK}]*|[^{MARK}]+", re.DOTALL)
+        spans_words = any(re.search("[^ ] ", p) for p in self.ids)
+        self.segments = re.compile(".+" if spans_words else " +[^ ]*|[^ ]+", re.DOTALL)
         self.known: dict[str, tuple[int, ...]] = {}
 
+    def split(self, text: str) -> list[str]:
+        """The normalised text, cut where no piece can span."""
+        return self.segments.findall(self.library.normalize(text).replace(MARK, BLANK))
+
     def encode_segment(self, text: str) -> list[int]:
         """Merge adjacent symbols, best-scored piece first and leftmost among equals."""
         rank, length = self.rank, self.length
@@ -94,7 +100,7 @@ class PieceEncoder:
             self.known.clear()
         new = [*(segments - self.known.keys())]
         # The library puts a mark before each text; a segment without one follows no blank and is left out.
-        plain = [s for s in new if s[0] == MARK]
+        plain = [s for s in new if s[0] == BLANK]
         checks = dict(zip(plain, self.library.encode([s[1:] for s in plain], num_threads=1), strict=True))
         wrong = set()
         for segment in new:
@@ -121,7 +127,7 @@ def encode_pieces(docs: DataFrame, model_path: str, text_col: str = "text", add_
     id if ``add_end``. A null or empty text has the end id alone and decodes to an empty
     text. Input columns with the names of the added ones are replaced.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     with open(model_path, "rb") as f:
         model = f.read()
     key = f"{model_path}:{len(model)}:{hash(model)}"
@@ -134,7 +140,7 @@ def encode_pieces(docs: DataFrame, model_path: str, text_col: str = "text", add_
         end = [library.eos_id()] if add_end else []
         parts = (column[at:at + TEXTS] for column in batches for at in range(0, len(column), TEXTS))
         for part in parts:
-            texts = [encoder.segments.findall(library.normalize(t.as_py() or "")) for t in part]
+            texts = [encoder.split(t.as_py() or "") for t in part]
             wrong = encoder.learn(set(chain.from_iterable(texts)))
             offsets, values, decoded = [0], array("i"), []
             for segments in texts:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.words import Words, inside, slices, whole_groups, window_hashes, words_of
-from ledgerlens.llm.workers import ship_package, stored
+from ledgerlens.llm.workers import prepare_workers, stored
 
 PREFIX_WORDS = 10
 #: Fragments of one group that a task holds at once; larger groups take longer prefixes.
@@ -150,7 +150,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     start and end, end exclusive, which may overlap) and ``copy``, true for a text that an
     earlier document holds whole; a copy needs no spans. Rows without an id take no part.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     docs = _tagged(docs, id_col, text_col).filter("id IS NOT NULL")
     known = stored(_with_prefixes(docs, window), "suffix-prefixes")
     copies = known.groupBy("tag", "tag2").agg(F.min("id").alias("first"))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.words import WORD_PATTERN
-from ledgerlens.llm.workers import ship_package
+from ledgerlens.llm.workers import prepare_workers
 
 KINDS = ("assign", "access", "hex", "random")
 ASSIGN = re.compile(
@@ -127,7 +127,7 @@ def scan_secrets(docs: DataFrame, ratios: dict[str, float], text_col: str = "tex
 def mask_secrets(docs: DataFrame, ratios: dict[str, float], text_col: str = "text",
                  instead: str = "[secret]") -> DataFrame:
     """Replace every secret in the text column; a null text stays null."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in batches:
@@ -138,7 +138,7 @@ def mask_secrets(docs: DataFrame, ratios: dict[str, float], text_col: str = "tex
 
 
 def _spans(docs: DataFrame, ratios: dict[str, float], text_col: str) -> Column:
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.workers import ship_package
+from ledgerlens.llm.workers import prepare_workers
 
 PIECE = 1 << 16
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -65,7 +65,7 @@ def write_warc(pages: DataFrame, path: str, id_col: str = "page_id", url_col: st
     same payload are responses as well; rows without an id revisit one with an id. A null
     page has an empty payload.
     """
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     html = F.coalesce(F.col(html_col), F.lit(""))
     pages = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).cast("string").alias("url"),
                          html.alias("html"), F.sha1(html).alias("digest"))
@@ -179,7 +179,7 @@ def read_warc(spark: SparkSession, path: str, with_payload: bool = True) -> Data
     the full payload, for revisits too), ``refers_to``, ``intact`` (both digests hold) and,
     unless left out, ``payload``, which is empty for revisits.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     schema = ("page_id long, url string, record_type string, payload_bytes long, payload_digest string, "
               "refers_to long, intact boolean" + ", payload binary" * with_payload)
 

@@ -13,8 +13,18 @@ from ledgerlens.session import output_dir
 _shipped: set[str] = set()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Send this package to the executors once per application, like ``--py-files``."""
+#: Arrow batches are kept small, as a worker holds several copies of one while it works.
+BATCH_BYTES = 8 << 20
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this package to the executors once per application, like ``--py-files``.
+
+    Also lowers the session's Arrow batches to BATCH_BYTES, so long texts fit in a worker.
+    """
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if int(spark.conf.get(key).removesuffix("b")) > BATCH_BYTES:
+        spark.conf.set(key, f"{BATCH_BYTES}b")
     context = spark.sparkContext
     if context.applicationId in _shipped:
         return
