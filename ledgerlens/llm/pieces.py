@@ -14,7 +14,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -50,7 +50,7 @@ class PieceEncoder:
         self.unknown = lib.unk_id()
         spans_words = any(re.search("[^ ] ", p) for p in self.ids)
         self.segments = re.compile(".+" if spans_words else " +[^ ]*|[^ ]+", re.DOTALL)
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}  # ids as 32-bit integers
 
     def split(self, text: str) -> list[str]:
         """The normalised text, cut where no piece can span."""
@@ -108,7 +108,7 @@ class PieceEncoder:
             if checks.get(segment, ids) != ids:
                 ids = checks[segment]
                 wrong.add(segment)
-            self.known[segment] = tuple(ids)
+            self.known[segment] = array("i", ids).tobytes()
         return wrong
 
 
@@ -137,19 +137,17 @@ def encode_pieces(docs: DataFrame, model_path: str, text_col: str = "text", add_
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = encoder_for(model, key)
         library, known = encoder.library, encoder.known
-        end = [library.eos_id()] if add_end else []
+        end = array("i", [library.eos_id()] if add_end else []).tobytes()
         parts = (column[at:at + TEXTS] for column in batches for at in range(0, len(column), TEXTS))
         for part in parts:
             texts = [encoder.split(t.as_py() or "") for t in part]
             wrong = encoder.learn(set(chain.from_iterable(texts)))
-            offsets, values, decoded = [0], array("i"), []
-            for segments in texts:
-                ids = [*chain.from_iterable(map(known.__getitem__, segments)), *end]
-                values.extend(ids)
-                offsets.append(len(values))
-                decoded.append(library.decode(ids) if decode else None)
+            coded = [b"".join(map(known.__getitem__, segments)) + end for segments in texts]
+            ids = np.frombuffer(b"".join(coded), np.int32)
+            offsets = np.cumsum([0, *map(len, coded)]) // ids.itemsize
+            decoded = [library.decode(ids[a:b].tolist()) if decode else None for a, b in pairwise(offsets)]
             corrected = [sum(s in wrong for s in segments) if wrong else 0 for segments in texts]
-            lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(values, np.int32)))
+            lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))
             yield pa.StructArray.from_arrays(
                 [lists, pa.array(decoded, pa.string()), pa.array(corrected, pa.int64())], names=added)
 
