@@ -99,8 +99,8 @@ class PieceEncoder:
         if len(self.known) > CACHED_SEGMENTS:
             self.known.clear()
         new = [*(segments - self.known.keys())]
-        # The library puts a mark before each text; a segment without one follows no blank and is left out.
-        plain = [s for s in new if s[0] == BLANK]
+        # The library puts a mark before each text that isn't empty, so it can check the other segments only.
+        plain = [s for s in new if s[0] == BLANK and len(s) > 1]
         checks = dict(zip(plain, self.library.encode([s[1:] for s in plain], num_threads=1), strict=True))
         wrong = set()
         for segment in new:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -29,7 +30,6 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 #: A token for the models: unbroken characters of the usual credential alphabets.
 TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}(?![^\W\d_])")
-TOKEN_CHARACTERS = 65 + 1
 #: Log-likelihood ratio per character pair from which a token counts as random.
 MIN_RATIO = 0.7
 SPAN_TYPE = "array<struct<kind:string,start:int,end:int>>"
@@ -46,7 +46,8 @@ def ordinary_tokens(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     words = (docs.join(F.broadcast(ids), id_col, "left_semi")
              .select(F.explode(F.regexp_extract_all(text_col, F.lit(WORD_PATTERN), F.lit(0))).alias("word"))
              .filter(F.col("word").rlike("^[A-Za-z]{3,}$")))
-    forms = F.array("word", F.lower("word"), F.concat("word", F.lit("_"), "word"),
+    number = F.pmod(F.xxhash64("word"), F.lit(2100)).cast("string")
+    forms = F.array("word", F.lower("word"), F.concat("word", F.lit("_"), "word", F.lit("-"), number, F.lit("/"), number),
                     F.concat(F.lower("word"), F.lit("-"), F.initcap("word"), F.initcap("word"), F.lit("/"), "word"))
     return words.select(F.explode(forms).alias("token"), F.lit(0).alias("random"))
 
@@ -65,21 +66,22 @@ def train_token_models(samples: DataFrame) -> dict[str, float]:
     """Log-likelihood ratio (random against ordinary) of each character pair.
 
     ``samples`` holds ``token`` and ``random`` (1 or 0). Counting runs in Spark; at most two
-    rows for each pair of token characters reach the driver. Unseen pairs are smoothed.
+    rows for each pair of token characters reach the driver. A rare pair leans on how common its
+    second character is.
     """
     pairs = F.transform(F.sequence(F.lit(1), F.length("token") - 1), lambda i: F.substring("token", i, F.lit(2)))
     counts = (samples.filter(F.length("token") > 1).select("random", F.explode(pairs).alias("pair"))
               .filter(F.col("pair").rlike("^[A-Za-z0-9+/_=-]{2}$"))
               .groupBy("random", "pair").count().collect())
-    seen: tuple[dict[str, int], dict[str, int]] = ({}, {})
-    first: tuple[dict[str, int], dict[str, int]] = ({}, {})
-    for row in counts:
-        seen[row["random"]][row["pair"]] = row["count"]
-        first[row["random"]][row["pair"][0]] = first[row["random"]].get(row["pair"][0], 0) + row["count"]
     letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
+    seen: tuple[Counter, Counter] = (Counter(), Counter())
+    for row in counts:
+        a, b = row["pair"]
+        seen[row["random"]].update({a + b: row["count"], (a, ""): row["count"], ("", b): row["count"], "": row["count"]})
 
     def log_p(k: int, a: str, b: str) -> float:
-        return math.log((seen[k].get(a + b, 0) + 0.5) / (first[k].get(a, 0) + 0.5 * len(letters)))
+        alone = (seen[k]["", b] + 0.5) / (seen[k][""] + 0.5 * len(letters))
+        return math.log((seen[k][a + b] + alone) / (seen[k][a, ""] + 1))
 
     return {a + b: log_p(1, a, b) - log_p(0, a, b) for a in letters for b in letters}
 
