@@ -7,6 +7,7 @@ generation and never leave the JVM.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -65,7 +66,7 @@ def check_day(value: str | dt.date, name: str = "day") -> dt.date:
         raise ValueError(f"{name} must be a day, not a timestamp: {value!r}")
     if isinstance(value, dt.date):
         return value
-    if not isinstance(value, str) or len(value) != 10:
+    if not isinstance(value, str) or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", value):
         raise ValueError(f"{name} is not a yyyy-MM-dd day: {value!r}")
     try:
         return dt.date.fromisoformat(value)

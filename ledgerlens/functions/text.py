@@ -30,7 +30,7 @@ def capitalize_words(text: Column | str, trailing_space: bool = True) -> Column:
     """
     words = F.split(_col(text), " ", -1)
     capitalized = F.transform(
-        words, lambda w: F.concat(F.upper(F.substring(w, 1, 1)), F.substring(w, 2, 1 << 30)))
+        words, lambda w: F.concat(F.upper(F.substring(w, 1, 1)), F.substring(w, F.lit(2), F.length(w))))
     joined = F.array_join(capitalized, " ")
     return F.concat(joined, F.lit(" ")) if trailing_space else joined
 

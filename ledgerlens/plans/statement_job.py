@@ -1,7 +1,7 @@
 """The whole bank-statement job, end to end, and its ingest validation.
 
-The job reads raw lines once, writes the curated ledger, and derives every other output
-from that stored ledger, so later steps read only the columns they use:
+Every output is derived from the stored raw lines, so each step reads only the columns it
+uses and no amount depends on how text survives an export:
 
 =============  ==========================================  ==================
 output         content                                     format
@@ -24,6 +24,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlens.functions.ledger import parse_day
 from ledgerlens.plans.ledger import (
@@ -65,6 +66,12 @@ def write_curated(curated: DataFrame, path: str, fmt: str = "csv") -> None:
         raise ValueError(f"format must be 'csv' or 'parquet': {fmt!r}")
 
 
+def _partitioned(spark: SparkSession, path: str, *added: str) -> DataFrame:
+    """Curated lines with added text columns, read with their schema: the folder may hold no file."""
+    fields = [T.StructField(name, T.StringType()) for name in added]
+    return spark.read.schema(T.StructType([*CURATED_SCHEMA.fields, *fields])).parquet(path)
+
+
 def write_split(curated: DataFrame, path: str) -> None:
     """Write cheque, credit and debit lines as three Parquet datasets in one pass.
 
@@ -76,13 +83,12 @@ def write_split(curated: DataFrame, path: str) -> None:
 
 def read_split(spark: SparkSession, path: str) -> DataFrame:
     """The three export datasets read back as one table, tagged by ``dataset``."""
-    df = spark.read.parquet(path)
-    return df.select("dataset", *CURATED_COLUMNS)
+    return _partitioned(spark, path, "dataset").select("dataset", *CURATED_COLUMNS)
 
 
 def split_dataset(spark: SparkSession, path: str, name: str) -> DataFrame:
     """One of the export datasets (``cheque``, ``credit`` or ``debit``)."""
-    df = spark.read.parquet(path)
+    df = _partitioned(spark, path, "dataset")
     return df.where(F.col("dataset") == F.lit(name)).select(*CURATED_COLUMNS)
 
 
@@ -92,18 +98,16 @@ def run_statement_job(spark: SparkSession, raw_path: str, out_dir: str,
                       curated_format: str = "csv") -> dict[str, str]:
     """Run the statement job over stored raw lines and return its output folders.
 
-    Outputs are written in a fixed order, each replacing its folder. Everything after the
-    curated ledger reads that stored ledger back, with only the columns it needs.
+    Outputs are written in a fixed order, each replacing its folder.
     """
     paths = {name: _join(out_dir, name)
              for name in ("curated", "split", "duplicates", "totals")}
     curated = curate(read_raw_lines(spark, raw_path))
     write_curated(curated, paths["curated"], curated_format)
 
-    stored = read_curated(spark, paths["curated"], curated_format)
-    write_split(stored, paths["split"])
-    write_csv(duplicate_report(with_day(stored)), paths["duplicates"])
-    write_csv(account_totals(stored, start, end), paths["totals"])
+    write_split(curated, paths["split"])
+    write_csv(duplicate_report(with_day(curated)), paths["duplicates"])
+    write_csv(account_totals(curated, start, end), paths["totals"])
     return paths
 
 
@@ -162,5 +166,5 @@ def read_ingest(spark: SparkSession, out_dir: str, status: str) -> DataFrame:
     The status is a partition filter, so only that folder is read; a status without
     lines gives an empty result.
     """
-    df = spark.read.parquet(out_dir)
+    df = _partitioned(spark, out_dir, "reason", "ingest_status")
     return df.where(F.col("ingest_status") == F.lit(status)).select("reason", *CURATED_COLUMNS)

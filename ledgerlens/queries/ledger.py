@@ -355,12 +355,9 @@ def busy_debit_groups(spark: SparkSession, data_dir: str,
 
 
 def debit_lines_by_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Debit lines selected by SQL over the curated ledger registered as a view,
-    with the type bound as a named parameter."""
-    view = "curated_ledger"
-    _curated(spark, data_dir).createOrReplaceTempView(view)
-    return spark.sql(f"SELECT * FROM {view} WHERE TransactionType = :kind",
-                     args={"kind": "DR"})
+    """Debit lines selected by SQL over the curated ledger; no view stays in the session."""
+    return spark.sql("SELECT * FROM {ledger} WHERE TransactionType = 'DR'",
+                     ledger=_curated(spark, data_dir))
 
 
 def cheque_lines_per_account_by_sql(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -426,7 +423,7 @@ def account_totals_in_range(spark: SparkSession, data_dir: str,
                             start: str = L.DEFAULT_START,
                             end: str = L.DEFAULT_END) -> DataFrame:
     """Deduplicated totals per account over a day range, exported as CSV."""
-    path = output_dir(spark, "account_totals_in_range")
+    path = output_dir(spark, "account_totals_in_range", fresh=True)
     write_csv(L.account_totals(_curated(spark, data_dir), start, end), path)
     return read_csv_back(spark, path, L.TOTALS_SCHEMA)
 
@@ -434,7 +431,7 @@ def account_totals_in_range(spark: SparkSession, data_dir: str,
 def account_totals_all_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated totals per account over all lines, exported as one CSV file; the
     totals are computed in parallel and only the write is one task."""
-    path = output_dir(spark, "account_totals_all_time")
+    path = output_dir(spark, "account_totals_all_time", fresh=True)
     write_csv(L.account_totals(_curated(spark, data_dir)), path, single_file="repartition")
     return read_csv_back(spark, path, L.TOTALS_SCHEMA)
 
@@ -446,28 +443,28 @@ def account_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The duplicate report of the whole ledger, exported as CSV."""
-    path = output_dir(spark, "duplicate_report")
+    path = output_dir(spark, "duplicate_report", fresh=True)
     write_csv(L.duplicate_report(L.with_day(_curated(spark, data_dir))), path)
     return read_csv_back(spark, path, L.DUPLICATE_REPORT_SCHEMA)
 
 
 def curated_ledger_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines read against the declared schema, curated, exported as CSV."""
-    path = output_dir(spark, "curated_ledger")
+    path = output_dir(spark, "curated_ledger", fresh=True)
     J.write_curated(_curated(spark, data_dir), path, "csv")
     return J.read_curated(spark, path, "csv")
 
 
 def split_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cheque, credit and debit lines exported as three Parquet datasets, read back."""
-    path = output_dir(spark, "split_export")
+    path = output_dir(spark, "split_export", fresh=True)
     J.write_split(_curated(spark, data_dir), path)
     return J.read_split(spark, path)
 
 
 def curated_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated ledger written as CSV parts with headers, read back."""
-    path = output_dir(spark, "curated_csv")
+    path = output_dir(spark, "curated_csv", fresh=True)
     write_csv(_curated(spark, data_dir), path)
     return read_csv_back(spark, path, L.CURATED_SCHEMA)
 
@@ -475,7 +472,7 @@ def curated_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_report_single_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The duplicate report as exactly one CSV file; the report itself is computed in
     parallel and only the write is one task."""
-    path = output_dir(spark, "duplicate_report_single")
+    path = output_dir(spark, "duplicate_report_single", fresh=True)
     report = L.duplicate_report(L.with_day(_curated(spark, data_dir)))
     write_csv(report, path, single_file="repartition")
     return read_csv_back(spark, path, L.DUPLICATE_REPORT_SCHEMA)
@@ -483,14 +480,14 @@ def duplicate_report_single_csv(spark: SparkSession, data_dir: str) -> DataFrame
 
 def totals_single_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time totals as exactly one CSV file, merging partitions without a shuffle."""
-    path = output_dir(spark, "totals_single")
+    path = output_dir(spark, "totals_single", fresh=True)
     write_csv(L.account_totals(_curated(spark, data_dir)), path, single_file="coalesce")
     return read_csv_back(spark, path, L.TOTALS_SCHEMA)
 
 
 def curated_parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated ledger written as Parquet, read back."""
-    path = output_dir(spark, "curated_parquet")
+    path = output_dir(spark, "curated_parquet", fresh=True)
     write_parquet(_curated(spark, data_dir), path)
     return spark.read.parquet(path)
 
@@ -514,7 +511,7 @@ def labelled_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest validation: good lines go to the curated folder, lines whose DATE cannot be
     read go to quarantine with a reason; returns the quarantined lines."""
-    base = output_dir(spark, "ingest")
+    base = output_dir(spark, "ingest", fresh=True)
     J.validate_and_quarantine(L.read_raw_lines(spark, table_path(data_dir, "bank_txn")), base)
     return J.read_ingest(spark, base, "quarantine")
 
@@ -522,7 +519,7 @@ def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def statement_job_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole statement job and return its account totals, read back."""
     paths = J.run_statement_job(spark, table_path(data_dir, "bank_txn"),
-                                output_dir(spark, "statement_job"))
+                                output_dir(spark, "statement_job", fresh=True))
     return J.statement_job_outputs(spark, paths)["totals"]
 
 

@@ -20,6 +20,7 @@ CSV_WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+CSV_PART_ROWS = 1_000_000
 
 
 def _one_file(df: DataFrame, single_file: str | None) -> DataFrame:
@@ -33,8 +34,13 @@ def _one_file(df: DataFrame, single_file: str | None) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, single_file: str | None = None) -> None:
-    """Write CSV parts, each starting with a header row, replacing earlier output."""
+    """Write CSV parts, each starting with a header row, replacing earlier output.
+
+    A cell may hold line breaks, so a part is read back by one task; unless one file is
+    asked for, parts are kept to CSV_PART_ROWS rows so that reading stays parallel.
+    """
     (_one_file(df, single_file).write.mode("overwrite")
+     .option("maxRecordsPerFile", 0 if single_file else CSV_PART_ROWS)
      .options(**CSV_WRITE_OPTIONS).csv(path))
 
 
@@ -46,4 +52,5 @@ def write_parquet(df: DataFrame, path: str, single_file: str | None = None) -> N
 def read_csv_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a folder written by :func:`write_csv` with the schema it was written with."""
     return (spark.read.options(**CSV_WRITE_OPTIONS).option("mode", "PERMISSIVE")
+            .option("multiLine", "true").option("lineSep", "\n")
             .schema(schema).csv(path))

@@ -36,34 +36,37 @@ CSV_READ_OPTIONS = {
 
 
 def _reader(spark: SparkSession, multiline: bool):
-    # Files read line by line can be split across many tasks; a file whose quoted
-    # cells may hold line breaks must be read whole by one task (multiline=True).
+    # Quoted cells may hold line breaks, so a file is read by one task. An export known
+    # to hold none can be split across many tasks with multiline=False.
     return spark.read.options(**CSV_READ_OPTIONS).option("multiLine", str(multiline).lower())
 
 
 def read_csv_declared(spark: SparkSession, path: str,
                       schema: T.StructType = STATEMENT_SCHEMA,
-                      multiline: bool = False) -> DataFrame:
+                      multiline: bool = True) -> DataFrame:
     """Read CSV (a file or a folder of parts, each with its own header) against a
     declared schema, by position. A cell that does not parse as its type becomes NULL."""
     return _reader(spark, multiline).schema(schema).csv(path)
 
 
-def read_csv_inferred(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Read CSV with a header row, inferring each column's type from its cells.
 
     Inference scans the whole input once before the job runs; jobs that read the same
     export repeatedly should declare the schema instead.
     """
-    return (_reader(spark, multiline)
-            .option("inferSchema", "true")
-            .option("preferDate", "true")
-            .option("dateFormat", "yyyy-MM-dd")
-            .csv(path))
+    reader = _reader(spark, multiline)
+    found = (spark.read.options(**CSV_READ_OPTIONS).option("multiLine", str(multiline).lower())
+             .option("inferSchema", "true").option("preferDate", "true")
+             .option("dateFormat", "yyyy-MM-dd").csv(path).schema)
+    # Days mixed with times of day are text, as a column is a date only if every cell is a day.
+    kept = [T.StructField(f.name, T.StringType() if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType))
+                          else f.dataType) for f in found]
+    return reader.option("dateFormat", "yyyy-MM-dd").schema(T.StructType(kept)).csv(path)
 
 
 def read_csv_directory(spark: SparkSession, folder: str,
                        schema: T.StructType = STATEMENT_SCHEMA,
-                       multiline: bool = False) -> DataFrame:
+                       multiline: bool = True) -> DataFrame:
     """Read every CSV part file of a folder as one table; each part's header is skipped."""
     return read_csv_declared(spark, folder, schema, multiline)

@@ -201,31 +201,23 @@ def read_account_totals(spark: SparkSession, table_dir: str) -> DataFrame:
 
 # -- daily totals ---------------------------------------------------------------------
 
-# Lateness accepted by default: the three-year span of a statement history.
-DEFAULT_ACCEPTED_LATENESS = "1096 days"
-
-
 def start_daily_totals(spark: SparkSession, landing_dir: str, table_dir: str,
-                       checkpoint_dir: str, accepted_lateness: str = DEFAULT_ACCEPTED_LATENESS,
-                       available_now: bool = True,
+                       checkpoint_dir: str, available_now: bool = True,
                        files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> StreamingQuery:
     """Running line count and exact withdrawal and deposit totals per posting day.
 
-    Lines without a valid day drop. A line up to ``accepted_lateness`` behind the latest
-    day seen still counts; the watermark lets Spark drop the state of older days.
+    Lines without a valid day drop. Every other line counts, however late: the state is
+    one row per posting day, so no watermark is needed to bound it.
     """
     lines = read_landing(spark, landing_dir, files_per_batch) \
-        .withColumn("day", parse_day("DATE")).where(F.col("day").isNotNull()) \
-        .withColumn("_event_time", F.col("day").cast("timestamp"))
-    totals = (lines.withWatermark("_event_time", accepted_lateness)
-              .groupBy("_event_time")
+        .withColumn("day", parse_day("DATE")).where(F.col("day").isNotNull())
+    totals = (lines.groupBy("day")
               .agg(F.count(F.lit(1)).alias("lines"),
                    reported_money(F.sum(F.col("WITHDRAWAL_AMT").cast(EXACT_MONEY))).alias(
                        "withdrawals"),
                    reported_money(F.sum(F.col("DEPOSIT_AMT").cast(EXACT_MONEY))).alias(
                        "deposits"))
-              .select(F.to_date("_event_time").alias("day"), "lines", "withdrawals",
-                      "deposits"))
+              .select("day", "lines", "withdrawals", "deposits"))
     ensure_keyed_table(spark, table_dir, totals.schema, "day")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
