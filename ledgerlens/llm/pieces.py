@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding with merge-type (BPE) vocabularies.
 
 A normalised text falls into segments that no piece can span (a run of word marks and
-the word after it), so each distinct segment is encoded once per worker. A segment is
+the word after it), so each distinct segment is encoded once per task. A segment is
 encoded with an agenda: all adjacent symbol pairs that form a piece wait in a heap
 ordered by piece score, the best one is merged, and the pairs it creates join the heap.
 New segments of every Arrow batch are checked against the sentencepiece library in one
@@ -150,6 +150,7 @@ def encode_pieces(docs: DataFrame, model_path: str, text_col: str = "text", add_
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))
             yield pa.StructArray.from_arrays(
                 [lists, pa.array(decoded, pa.string()), pa.array(corrected, pa.int64())], names=added)
+        known.clear()  # the worker may go on to other work
 
     encode = F.arrow_udf(run, "struct<piece_ids:array<int>,decoded:string,n_corrected:bigint>")
     coded = rest.withColumn("_coded", encode(F.col(text_col)))
