@@ -8,41 +8,36 @@ progress (and any per-key state) in a checkpoint folder, and writes to a sink fo
   restart is never written twice and readers never see uncommitted files.
 * :func:`start_deduplication` keeps, per transaction key, the line with the lowest
   LINE_ID in a streaming aggregation's state, and upserts changed keys into a keyed table.
-* :func:`start_account_totals` keeps per-key winners in state with
-  ``applyInPandasWithState``: when a lower LINE_ID arrives late, the old winner is
-  retracted and the new one added. A streaming aggregation sums those changes per
-  account, exactly, and changed accounts are upserted into a keyed table.
-* :func:`start_daily_totals` keeps running per-day totals, with an event-time watermark
-  as wide as the accepted lateness so old days' state is eventually dropped.
+* :func:`start_account_totals` keeps the amounts of each key's lowest LINE_ID in the same
+  way, and totals the accounts that a batch changed anew from the stored transactions.
+* :func:`start_daily_totals` keeps running per-day totals, one row of state per day.
 * :func:`start_late_line_report` reports lines whose day is behind the watermark (the
   latest day seen in earlier batches minus the allowed delay) when they arrive.
 
 The upserting sinks run inside ``foreachBatch``; each batch's merge is idempotent, so
-replaying a batch after a failure leaves the same table.
+replaying a batch after a failure leaves the same table. Per-key state grows with the
+number of keys; keep it on disk with the RocksDB state store, as
+:func:`ledgerlens.session.build_session` does.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ledgerlens.functions.ledger import EXACT_MONEY, parse_day, reported_money
+from ledgerlens.functions.ledger import EXACT_MONEY, money_total, parse_day, reported_money
 from ledgerlens.plans.ledger import (
     CURATED_COLUMNS,
     RAW_LINE_SCHEMA,
+    TOTALS_SCHEMA,
     TRANSACTION_KEY,
     classify,
     curate,
 )
 from ledgerlens.plans.upsert import ensure_keyed_table, merge_batch, read_keyed_table
-from ledgerlens.session import ship_by_value
 
 DEFAULT_FILES_PER_BATCH = 1
 
@@ -99,7 +94,7 @@ def start_deduplication(spark: SparkSession, landing_dir: str, table_dir: str,
     ensure_keyed_table(spark, table_dir, winners.schema, _TXN_KEY)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch.sparkSession, table_dir, batch, _TXN_KEY)
+        merge_batch(batch.sparkSession, table_dir, batch, _TXN_KEY, batch_id + 1)
 
     writer = (winners.writeStream.outputMode("update").foreachBatch(upsert)
               .option("checkpointLocation", checkpoint_dir))
@@ -107,60 +102,11 @@ def start_deduplication(spark: SparkSession, landing_dir: str, table_dir: str,
 
 
 def read_deduplicated(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_keyed_table(spark, table_dir, CURATED_COLUMNS)
+    return read_keyed_table(spark, table_dir, _TXN_KEY, CURATED_COLUMNS)
 
 
 # -- account totals -------------------------------------------------------------------
 
-_CHANGE_SCHEMA = T.StructType([
-    T.StructField("Account_No", T.StringType()),
-    T.StructField("sign", T.IntegerType()),
-    T.StructField("WITHDRAWAL_AMT", T.DoubleType()),
-    T.StructField("DEPOSIT_AMT", T.DoubleType()),
-])
-_WINNER_STATE = T.StructType([
-    T.StructField("line_id", T.LongType()),
-    T.StructField("withdrawal", T.DoubleType()),
-    T.StructField("deposit", T.DoubleType()),
-])
-
-
-def _value(x):
-    return None if pd.isna(x) else float(x)
-
-
-def lowest_line_changes(key: tuple, batches: Iterator[pd.DataFrame],
-                        state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per transaction key: keep the amounts of the lowest LINE_ID seen so far, and when
-    a lower one arrives emit the old winner with sign -1 and the new one with sign +1."""
-    old = state.get if state.exists else None
-    best = old
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        row = pdf.loc[pdf["LINE_ID"].idxmin()]
-        if best is None or int(row["LINE_ID"]) < best[0]:
-            best = (int(row["LINE_ID"]), _value(row["WITHDRAWAL_AMT"]),
-                    _value(row["DEPOSIT_AMT"]))
-    if best is None or best == old:
-        return
-    state.update(best)
-    account = key[0]
-    rows = []
-    if old is not None:
-        rows.append((account, -1, old[1], old[2]))
-    rows.append((account, 1, best[1], best[2]))
-    yield pd.DataFrame(rows, columns=["Account_No", "sign", "WITHDRAWAL_AMT", "DEPOSIT_AMT"])
-
-
-def _signed(amount: str):
-    return F.col("sign") * F.col(amount).cast(EXACT_MONEY)
-
-
-def _signed_present(amount: str):
-    return F.col("sign") * F.col(amount).isNotNull().cast("int")
-
-
 def start_account_totals(spark: SparkSession, landing_dir: str, table_dir: str,
                          checkpoint_dir: str, available_now: bool = True,
                          files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> StreamingQuery:
@@ -170,33 +116,32 @@ def start_account_totals(spark: SparkSession, landing_dir: str, table_dir: str,
     arrives later. Sums are exact decimals; a total is NULL while the account has no
     amount of that kind.
     """
-    ship_by_value(__name__)
     lines = classify(read_landing(spark, landing_dir, files_per_batch).select(
         "Account_No", "DATE", "WITHDRAWAL_AMT", "DEPOSIT_AMT", "LINE_ID"))
-    changes = lines.groupBy(*TRANSACTION_KEY).applyInPandasWithState(
-        lowest_line_changes, _CHANGE_SCHEMA, _WINNER_STATE, "append",
-        GroupStateTimeout.NoTimeout)
-    totals = changes.groupBy("Account_No").agg(
-        F.sum(_signed("WITHDRAWAL_AMT")).alias("_w"),
-        F.sum(_signed_present("WITHDRAWAL_AMT")).alias("_nw"),
-        F.sum(_signed("DEPOSIT_AMT")).alias("_d"),
-        F.sum(_signed_present("DEPOSIT_AMT")).alias("_nd"))
-    report = totals.select(
-        "Account_No",
-        F.when(F.col("_nw") > 0, reported_money(F.col("_w"))).alias("Total_Withdrawal"),
-        F.when(F.col("_nd") > 0, reported_money(F.col("_d"))).alias("Total_Deposit"))
-    ensure_keyed_table(spark, table_dir, report.schema, "Account_No")
+    amounts = ["WITHDRAWAL_AMT", "DEPOSIT_AMT"]
+    winners = (lines.groupBy(*TRANSACTION_KEY)
+               .agg(*[F.min_by(c, "LINE_ID").alias(c) for c in amounts])
+               .select(F.struct(*TRANSACTION_KEY).alias(_TXN_KEY), "Account_No", *amounts))
+    kept_dir, totals_dir = f"{table_dir.rstrip('/')}/transactions", f"{table_dir.rstrip('/')}/totals"
+    ensure_keyed_table(spark, kept_dir, winners.schema, _TXN_KEY)
+    ensure_keyed_table(spark, totals_dir, TOTALS_SCHEMA, "Account_No")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch.sparkSession, table_dir, batch, "Account_No")
+        session = batch.sparkSession
+        changed = merge_batch(session, kept_dir, batch, _TXN_KEY, batch_id + 1)
+        kept = read_keyed_table(session, kept_dir, _TXN_KEY, winners.columns)
+        totals = (kept.join(changed.select("Account_No").distinct(), "Account_No", "left_semi")
+                  .groupBy("Account_No").agg(money_total("WITHDRAWAL_AMT").alias("Total_Withdrawal"),
+                                             money_total("DEPOSIT_AMT").alias("Total_Deposit")))
+        merge_batch(session, totals_dir, totals, "Account_No", batch_id + 1)
 
-    writer = (report.writeStream.outputMode("update").foreachBatch(upsert)
+    writer = (winners.writeStream.outputMode("update").foreachBatch(upsert)
               .option("checkpointLocation", checkpoint_dir))
     return _trigger(writer, available_now).start()
 
 
 def read_account_totals(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_keyed_table(spark, table_dir, ["Account_No", "Total_Withdrawal", "Total_Deposit"])
+    return read_keyed_table(spark, f"{table_dir.rstrip('/')}/totals", "Account_No", TOTALS_SCHEMA.names)
 
 
 # -- daily totals ---------------------------------------------------------------------
@@ -221,7 +166,7 @@ def start_daily_totals(spark: SparkSession, landing_dir: str, table_dir: str,
     ensure_keyed_table(spark, table_dir, totals.schema, "day")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch.sparkSession, table_dir, batch, "day")
+        merge_batch(batch.sparkSession, table_dir, batch, "day", batch_id + 1)
 
     writer = (totals.writeStream.outputMode("update").foreachBatch(upsert)
               .option("checkpointLocation", checkpoint_dir))
@@ -229,7 +174,7 @@ def start_daily_totals(spark: SparkSession, landing_dir: str, table_dir: str,
 
 
 def read_daily_totals(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_keyed_table(spark, table_dir, ["day", "lines", "withdrawals", "deposits"])
+    return read_keyed_table(spark, table_dir, "day", ["day", "lines", "withdrawals", "deposits"])
 
 
 # -- late lines -----------------------------------------------------------------------

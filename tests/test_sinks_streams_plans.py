@@ -63,15 +63,52 @@ def test_declared_csv_read_turns_bad_cells_into_null(spark):
     assert row["WITHDRAWAL_AMT"] == 1.5
 
 
-def test_merge_is_idempotent(spark):
+def _table(spark, path):
+    return sorted(map(tuple, read_keyed_table(spark, path, "id", ["id", "v"]).collect()))
+
+
+def test_merge_is_idempotent_and_an_empty_batch_changes_nothing(spark):
     path = os.path.join(_scratch("merge"), "table")
-    base = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b"), (3, "c")], "id long, v string")
-    create_keyed_table(base, path, "id", buckets=4)
-    batch = spark.createDataFrame([(2, "B"), (4, "D")], "id long, v string")
-    merge_batch(spark, path, batch, "id", buckets=4)
-    merge_batch(spark, path, batch, "id", buckets=4)
-    got = sorted(map(tuple, read_keyed_table(spark, path, ["id", "v"]).collect()))
-    assert got == [(1, "a"), (2, "B"), (3, "c"), (4, "D")]
+    rows = "id long, v string"
+    create_keyed_table(spark.createDataFrame([(1, "a"), (2, "b"), (2, "b"), (3, "c")], rows), path, "id")
+    batch = spark.createDataFrame([(2, "B"), (4, None)], rows)
+    expected = [(1, "a"), (2, "B"), (3, "c"), (4, None)]
+    for _ in range(3):
+        merge_batch(spark, path, batch, "id", changes=2)
+        assert _table(spark, path) == expected
+    merge_batch(spark, path, spark.createDataFrame([], rows), "id", changes=2)
+    assert _table(spark, path) == expected
+    merge_batch(spark, path, spark.createDataFrame([(4, "d"), (1, None)], rows), "id", changes=2)
+    assert _table(spark, path) == [(1, None), (2, "B"), (3, "c"), (4, "d")]
+
+
+def test_a_merge_stopped_while_writing_loses_no_row(spark):
+    path = os.path.join(_scratch("stopped"), "table")
+    rows = "id long, v string"
+    create_keyed_table(spark.createDataFrame([(1, "a"), (2, "b")], rows), path, "id")
+    merge_batch(spark, path, spark.createDataFrame([(2, "B")], rows), "id", version=1, changes=1)
+    # as a stopped write leaves them: files, but no mark that they are complete
+    for kind in ("changes", "full"):
+        spark.createDataFrame([(1, "half")], rows).write.option(
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/{kind}/table_version=2")
+    assert _table(spark, path) == [(1, "a"), (2, "B")]
+    merge_batch(spark, path, spark.createDataFrame([(1, "A")], rows), "id", version=2, changes=1)
+    assert _table(spark, path) == [(1, "A"), (2, "B")]
+
+
+def test_account_totals_take_a_lower_line_that_arrives_late(spark):
+    base = _scratch("late")
+    # lines made up for the test: both amounts set, so the three share a transaction key
+    batches = [[("A", "2024-01-01", 5.0, 1.0, 7), ("B", "2024-01-01", 2.0, None, 8)],
+               [("A", "2024-01-01", 3.0, 4.0, 2)],
+               [("A", "2024-01-01", 5.0, 1.0, 7)]]
+    for rows in batches:
+        lines = spark.createDataFrame(rows, "Account_No string, DATE string, WITHDRAWAL_AMT double, "
+                                            "DEPOSIT_AMT double, LINE_ID long")
+        lines.coalesce(1).write.mode("append").parquet(f"{base}/in")
+        ST.start_account_totals(spark, f"{base}/in", f"{base}/table", f"{base}/state").awaitTermination()
+    got = {r[0]: tuple(r[1:]) for r in ST.read_account_totals(spark, f"{base}/table").collect()}
+    assert got == {"A": (3, 4), "B": (2, None)}
 
 
 def _landing(spark, data_root, files=3):
