@@ -183,13 +183,22 @@ def account_totals(curated: DataFrame, start: str | dt.date | None = None,
     Two aggregations: per transaction key (picking the lowest LINE_ID's amounts), then
     per account. Both combine map-side, so a busy account is spread over many tasks in
     the first and folded to one row per task before the second.
+
+    Lines read from the bank's export have no LINE_ID. Then the lowest withdrawal of a key
+    counts, and of those the lowest deposit.
     """
     if (start is None) != (end is None):
         raise ValueError("give both start and end, or neither")
-    lines = curated.select(*TRANSACTION_KEY, "LINE_ID", "WITHDRAWAL_AMT", "DEPOSIT_AMT")
+    amounts = ["WITHDRAWAL_AMT", "DEPOSIT_AMT"]
+    numbered = "LINE_ID" in curated.columns
+    lines = curated.select(*TRANSACTION_KEY, *amounts, *(["LINE_ID"] if numbered else []))
     if start is not None:
         lines = lines_in_range(lines, start, end)
-    survivors = deduplicate(lines, carry=["WITHDRAWAL_AMT", "DEPOSIT_AMT"])
+    if numbered:
+        survivors = deduplicate(lines, carry=amounts)
+    else:
+        lowest = F.min(F.struct(*amounts)).alias("lowest")
+        survivors = lines.groupBy(*TRANSACTION_KEY).agg(lowest).select("Account_No", "lowest.*")
     return (survivors.groupBy("Account_No")
             .agg(money_total("WITHDRAWAL_AMT").alias("Total_Withdrawal"),
                  money_total("DEPOSIT_AMT").alias("Total_Deposit")))

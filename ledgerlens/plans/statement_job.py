@@ -42,6 +42,7 @@ from ledgerlens.plans.ledger import (
     with_day,
 )
 from ledgerlens.sources.sinks import read_csv_back, write_csv, write_parquet
+from ledgerlens.sources.statement_csv import STATEMENT_SCHEMA, read_csv_declared
 
 OUTPUTS = ("curated", "cheque", "credit", "debit", "duplicates", "totals")
 
@@ -96,13 +97,29 @@ def run_statement_job(spark: SparkSession, raw_path: str, out_dir: str,
                       start: str | dt.date = DEFAULT_START,
                       end: str | dt.date = DEFAULT_END,
                       curated_format: str = "csv") -> dict[str, str]:
-    """Run the statement job over stored raw lines and return its output folders.
+    """Run the statement job over stored raw lines and return its output folders."""
+    return write_outputs(read_raw_lines(spark, raw_path), out_dir, start, end, curated_format)
 
-    Outputs are written in a fixed order, each replacing its folder.
+
+def run_export_job(spark: SparkSession, export_path: str, out_dir: str,
+                   start: str | dt.date = DEFAULT_START, end: str | dt.date = DEFAULT_END) -> dict[str, str]:
+    """Run the statement job from the bank's own CSV export, a file or a folder of parts.
+
+    The export is read once, against its declared nine fields, and stored as Parquet
+    beside the outputs: quoted texts may hold line breaks, so one task reads each part.
     """
+    raw = _join(out_dir, "export")
+    write_parquet(read_csv_declared(spark, export_path), raw)
+    lines = spark.read.schema(STATEMENT_SCHEMA).parquet(raw)
+    return write_outputs(lines, out_dir, start, end, "parquet")
+
+
+def write_outputs(raw: DataFrame, out_dir: str, start: str | dt.date, end: str | dt.date,
+                  curated_format: str = "csv") -> dict[str, str]:
+    """Write every output of the job in a fixed order, each replacing its folder."""
     paths = {name: _join(out_dir, name)
              for name in ("curated", "split", "duplicates", "totals")}
-    curated = curate(read_raw_lines(spark, raw_path))
+    curated = curate(raw)
     write_curated(curated, paths["curated"], curated_format)
 
     write_split(curated, paths["split"])

@@ -22,11 +22,13 @@ from ledgerlens.functions.ledger import (
 from ledgerlens.operators.columns import derive_columns, drop_columns, select_columns
 from ledgerlens.operators.dedup import group_count
 from ledgerlens.plans import account_reports as R
+from ledgerlens.plans import balances as B
 from ledgerlens.plans import ledger as L
 from ledgerlens.plans import statement_job as J
+from ledgerlens.plans.reconcile import reconcile_deliveries
 from ledgerlens.session import output_dir
 from ledgerlens.sources.sinks import read_csv_back, write_csv, write_parquet
-from ledgerlens.sources.tables import statement_lines, table_path
+from ledgerlens.sources.tables import delivered_lines, statement_lines, table_path
 
 # Curated lines: the raw columns without the export flag, plus type and amount.
 _CURATED = """
@@ -234,6 +236,57 @@ SELECT Account_No, count(*) AS dated_lines, avg(lag) AS mean_lag_days,
        min(lag) AS min_lag_days, max(lag) AS max_lag_days
 FROM d WHERE lag IS NOT NULL GROUP BY Account_No"""
 
+def _cents(col: str) -> str:
+    return f"CAST(ROUND(CAST({col} AS DECIMAL(28,10)), 2) AS DECIMAL(18,2))"
+
+
+UNEXPLAINED_BALANCES_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT Account_No, LINE_ID, {_DAY.format(c='DATE')} AS day,
+         CAST(coalesce({_cents('DEPOSIT_AMT')}, 0) - coalesce({_cents('WITHDRAWAL_AMT')}, 0)
+              AS DECIMAL(18,2)) AS movement,
+         {_cents('BALANCE_AMT')} AS balance
+  FROM bank_txn),
+p AS (
+  SELECT *, lag(balance) OVER (PARTITION BY Account_No ORDER BY day, LINE_ID) AS previous_balance
+  FROM d WHERE day IS NOT NULL)
+SELECT Account_No, LINE_ID, day, previous_balance, movement, balance,
+       balance - (previous_balance + movement) AS difference
+FROM p WHERE balance - (previous_balance + movement) <> 0"""
+
+MONTHLY_AVERAGE_BALANCE_SQL = f"""
+WITH d AS (
+  SELECT Account_No, {_DAY.format(c='DATE')} AS day, arg_max({_cents('BALANCE_AMT')}, LINE_ID) AS balance
+  FROM bank_txn WHERE BALANCE_AMT IS NOT NULL GROUP BY ALL HAVING day IS NOT NULL),
+s AS (
+  SELECT *, coalesce(lead(day) OVER (PARTITION BY Account_No ORDER BY day) - 1, day) AS until FROM d),
+e AS (
+  SELECT Account_No, balance, unnest(generate_series(day, until, INTERVAL 1 DAY)) AS day FROM s),
+m AS (
+  SELECT Account_No, strftime(day, '%Y-%m') AS month, count(*) AS n,
+         CAST(SUM(balance) * 100 AS HUGEINT) AS cents, min(balance) AS lowest_balance
+  FROM e GROUP BY Account_No, month)
+-- divided in whole cents, as DuckDB divides decimals in floating point
+SELECT Account_No, month, CAST(n AS INTEGER) AS days,
+       CAST(sign(cents) * ((2 * abs(cents) + n) // (2 * n)) / 100 AS DECIMAL(18,2)) AS average_balance,
+       lowest_balance
+FROM m"""
+
+RECONCILED_DELIVERIES_SQL = """
+WITH l AS (SELECT DISTINCT LINE_ID, Account_No, DATE, WITHDRAWAL_AMT, DEPOSIT_AMT FROM bank_txn),
+f AS (
+  SELECT * FROM statement_feed
+  QUALIFY row_number() OVER (PARTITION BY LINE_ID ORDER BY ARRIVED_AT DESC, FEED_ID DESC) = 1)
+SELECT coalesce(l.LINE_ID, f.LINE_ID) AS LINE_ID,
+       CASE WHEN l.LINE_ID IS NULL THEN 'not_in_ledger' WHEN f.LINE_ID IS NULL THEN 'not_delivered'
+            ELSE 'changed' END AS status,
+       l.Account_No, f.Account_No, l.DATE, f.DATE, l.WITHDRAWAL_AMT, f.WITHDRAWAL_AMT,
+       l.DEPOSIT_AMT, f.DEPOSIT_AMT
+FROM l FULL JOIN f ON l.LINE_ID = f.LINE_ID
+WHERE l.LINE_ID IS NULL OR f.LINE_ID IS NULL
+   OR (l.Account_No, l.DATE, l.WITHDRAWAL_AMT, l.DEPOSIT_AMT)
+      IS DISTINCT FROM (f.Account_No, f.DATE, f.WITHDRAWAL_AMT, f.DEPOSIT_AMT)"""
+
 DAILY_TOTALS_SQL = f"""
 SELECT day, count(*) AS lines, {_money('WITHDRAWAL_AMT')} AS withdrawals,
        {_money('DEPOSIT_AMT')} AS deposits
@@ -558,3 +611,18 @@ def active_accounts_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def value_date_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account, how many days the value day trails the posting day."""
     return R.value_date_lag(statement_lines(spark, data_dir))
+
+
+def unexplained_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines whose balance doesn't follow from the line before and their own amounts."""
+    return B.unexplained_balances(statement_lines(spark, data_dir))
+
+
+def monthly_average_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and lowest end-of-day balance per account and month, quiet days included."""
+    return B.monthly_average_balance(statement_lines(spark, data_dir))
+
+
+def reconciled_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines on which the ledger and the bank's deliveries disagree."""
+    return reconcile_deliveries(statement_lines(spark, data_dir), delivered_lines(spark, data_dir))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.functions.text import apply_text_function, capitalize_words, normalize_name
+from ledgerlens.functions.text import apply_text_function, capitalize_words, normalize_name, uppercase
 from ledgerlens.sources.tables import person_names
 
 CAPITALIZED_NAMES_SQL = """
@@ -32,3 +32,12 @@ def name_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     one: white space collapsed and trimmed, then lower-cased."""
     return person_names(spark, data_dir).select(
         "Seqno", apply_text_function(normalize_name, "Name").alias("name_key"))
+
+
+# The Unicode mapping of ß to SS is spelled out, as for the capitalized names.
+UPPERCASE_NAMES_SQL = "SELECT Seqno, upper(replace(Name, 'ß', 'SS')) AS Name FROM person_names"
+
+
+def uppercase_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names with every letter upper-cased."""
+    return person_names(spark, data_dir).select("Seqno", uppercase("Name").alias("Name"))

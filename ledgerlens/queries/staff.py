@@ -22,6 +22,7 @@ from ledgerlens.operators.joins import (
     join_on_integer_text,
 )
 from ledgerlens.operators.ranking import with_rank
+from ledgerlens.operators.teams import totals_below
 from ledgerlens.sources.tables import departments, employees
 
 # The department id an employee's text denotes, in DuckDB.
@@ -205,3 +206,28 @@ def management_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee's depth below the top of their reporting chain and that top's id."""
     return chain_to_top(employees(spark, data_dir), "emp_id", "superior_emp_id", -1,
                         "depth", "top_emp_id")
+
+
+TEAM_PAYROLL_SQL = """
+WITH RECURSIVE above(emp_id, boss) AS (
+  SELECT e.emp_id, b.emp_id FROM employee e JOIN employee b ON b.emp_id = e.superior_emp_id
+  WHERE e.superior_emp_id <> -1
+  UNION
+  SELECT a.emp_id, b.emp_id FROM above a JOIN employee e ON e.emp_id = a.boss
+  JOIN employee b ON b.emp_id = e.superior_emp_id WHERE e.superior_emp_id <> -1
+),
+team AS (
+  SELECT a.boss, count(*) AS n, CAST(sum(e.salary) AS BIGINT) AS pay
+  FROM above a JOIN employee e ON e.emp_id = a.emp_id WHERE a.boss <> a.emp_id GROUP BY a.boss),
+direct AS (
+  SELECT superior_emp_id AS boss, count(*) AS n FROM employee WHERE superior_emp_id <> emp_id GROUP BY ALL)
+SELECT e.emp_id, coalesce(d.n, 0) AS direct_reports, coalesce(t.n, 0) AS team_size, t.pay AS team_salary
+FROM employee e LEFT JOIN direct d ON d.boss = e.emp_id LEFT JOIN team t ON t.boss = e.emp_id"""
+
+
+def team_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per employee: direct reports, and the size and total salary of everyone below them."""
+    staff = employees(spark, data_dir).withColumn(
+        "superior_emp_id", F.nullif(F.col("superior_emp_id"), F.lit(-1)))
+    return totals_below(staff, "emp_id", "superior_emp_id", "salary").toDF(
+        "emp_id", "direct_reports", "team_size", "team_salary")

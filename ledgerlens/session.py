@@ -9,7 +9,6 @@ when no checkpoint folder is configured.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -74,15 +73,6 @@ def output_dir(spark: SparkSession, name: str, fresh: bool = False) -> str:
     return "/".join([checkpoint_root(spark).rstrip("/"), f"outputs-{app}", leaf])
 
 
-def local_path(path: str) -> str | None:
-    """The local filesystem path of a ``file:`` URI or plain path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
-
-
 def ship_by_value(module_name: str) -> None:
     """Send a module's functions to Python workers by value rather than by import path.
 

@@ -54,7 +54,8 @@ def schema_audit(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     Columns are matched by position, as the declared schema applies by position.
     """
     as_text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema])
-    cells = spark.read.options(**CSV_READ_OPTIONS).schema(as_text).csv(path)
+    # quoted texts may hold line breaks
+    cells = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", "true").schema(as_text).csv(path)
 
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, field in enumerate(schema.fields):

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 STATEMENT_TABLE = "bank_txn"
+FEED_TABLE = "statement_feed"
 EMPLOYEE_TABLE = "employee"
 DEPARTMENT_TABLE = "department"
 PAYROLL_TABLE = "payroll"
@@ -29,6 +30,11 @@ def statement_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, STATEMENT_TABLE)
 
 
+def delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statement lines as the bank's files delivered them (``statement_feed``)."""
+    return read_table(spark, data_dir, FEED_TABLE)
+
+
 def employees(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, EMPLOYEE_TABLE)
 

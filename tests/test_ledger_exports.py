@@ -9,13 +9,20 @@ import datetime as dt
 import decimal
 
 import pytest
+from pyspark.sql import types as T
 
 from ledgerlens.functions.ledger import check_day
 from ledgerlens.plans import statement_job as J
-from ledgerlens.plans.ledger import curate
-from ledgerlens.sources.sinks import write_csv
+from ledgerlens.plans.ledger import DUPLICATE_REPORT_SCHEMA, TOTALS_SCHEMA, curate
+from ledgerlens.sources.audit import schema_audit
+from ledgerlens.sources.sinks import read_csv_back, write_csv
 from ledgerlens.sources.statement_csv import STATEMENT_SCHEMA, read_csv_declared, read_csv_inferred
-from ledgerlens.streaming.ledger_streams import read_daily_totals, start_daily_totals
+from ledgerlens.streaming.ledger_streams import (
+    read_daily_totals,
+    read_late_line_report,
+    start_daily_totals,
+    start_late_line_report,
+)
 
 RAW = ("Account_No string, DATE string, TRANSACTION_DETAILS string, CHQ_NO string, VALUE_DATE string, "
        "WITHDRAWAL_AMT double, DEPOSIT_AMT double, BALANCE_AMT double, EXPORT_FLAG int, LINE_ID bigint")
@@ -56,6 +63,36 @@ def test_csv_scans_return_texts_as_written(spark, tmp_path):
     assert sorted(map(str, read_csv_declared(spark, path).collect())) == sorted(map(str, lines.collect()))
 
 
+def test_job_runs_from_the_banks_own_export(spark, tmp_path):
+    rows = [*LINES, line(5, "2024-01-06", "both", out=9.0, into=1.0), line(6, "2024-01-06", "both again", out=8.0, into=4.0),
+            line(7, "2024-01-06", "and once more", out=8.0, into=3.0)]
+    export = str(tmp_path / "export")
+    write_csv(spark.createDataFrame(rows, RAW).drop("LINE_ID").toDF(
+        "Account No", "DATE", "TRANSACTION DETAILS", "CHQ.NO.", "VALUE DATE", "WITHDRAWAL AMT", "DEPOSIT AMT",
+        "BALANCE AMT", "."), export)
+    paths = J.run_export_job(spark, export, str(tmp_path / "out"), "2024-01-01", "2024-12-31")
+    totals = read_csv_back(spark, paths["totals"], TOTALS_SCHEMA)
+    assert {r.Account_No: (r.Total_Withdrawal, r.Total_Deposit) for r in totals.collect()} == {
+        "001": (decimal.Decimal("20.00"), decimal.Decimal("5.50")), "002": (decimal.Decimal("1.00"), None)}
+    curated = spark.read.parquet(paths["curated"])
+    expected = curate(spark.createDataFrame(rows, RAW)).drop("LINE_ID")
+    assert sorted(map(str, curated.collect())) == sorted(map(str, expected.collect()))
+    counts = {r.dataset: r["count"] for r in spark.read.parquet(paths["split"]).groupBy("dataset").count().collect()}
+    assert counts == {"credit": 1, "debit": 3}
+    assert [tuple(r)[1:] for r in read_csv_back(spark, paths["duplicates"], DUPLICATE_REPORT_SCHEMA).collect()] == [
+        (dt.date(2024, 1, 6), None, 0.0, 3)]
+
+
+def test_schema_audit_counts_cells(spark, tmp_path):
+    rows = [("7", "2024-01-02", "1.5", "x"), ("8", None, "two", ""), ("9", "2024-01-03 10:00:00", None, "y\nz")]
+    write_csv(spark.createDataFrame(rows, "a string, b string, c string, d string"), str(tmp_path / "cells"))
+    declared = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.StringType()),
+                             T.StructField("c", T.DoubleType()), T.StructField("d", T.StringType())])
+    assert [tuple(r) for r in schema_audit(spark, str(tmp_path / "cells"), declared).collect()] == [
+        ("a", "int", "int", 0, 0), ("b", "string", "string", 1, 0), ("c", "double", "string", 1, 1),
+        ("d", "string", "string", 1, 0)]
+
+
 def test_days_mixed_with_times_are_text(spark, tmp_path):
     write_csv(spark.createDataFrame([("2024-01-02", "2024-01-02"), ("2024-01-02 10:00:00", "2024-01-03")], "a string, b string"),
               str(tmp_path / "mixed"), single_file="coalesce")
@@ -77,3 +114,15 @@ def test_daily_totals_count_late_lines_and_skip_unreadable_days(spark, tmp_path)
     assert sorted(tuple(r) for r in read_daily_totals(spark, table).collect()) == [
         (dt.date(2020, 5, 5), 2, decimal.Decimal("2.00"), decimal.Decimal("3.00")),
         (dt.date(2099, 1, 1), 1, decimal.Decimal("1.00"), None)]
+
+
+def test_late_line_report_counts_lines_behind_the_watermark(spark, tmp_path):
+    landing, report, checkpoint = (str(tmp_path / x) for x in ("landing", "report", "checkpoint"))
+    for rows in ([line(1, "2024-03-31", "sets the watermark to 1 March", out=1.0)],
+                 [line(2, "2024-02-28", "late", out=1.0), line(3, "2024-02-28", "late too", out=1.0),
+                  line(4, "2024-03-01", "just in time", out=1.0), line(5, "2024-02-01", "later", out=1.0, account="002")],
+                 [line(6, "2024-02-28", "late again", out=1.0)]):
+        spark.createDataFrame(rows, RAW).coalesce(1).write.mode("append").parquet(landing)
+        start_late_line_report(spark, landing, report, checkpoint, allowed_delay_days=30).awaitTermination()
+    assert sorted(tuple(r) for r in read_late_line_report(spark, report).collect()) == [
+        ("001", dt.date(2024, 2, 28), 3, 2), ("002", dt.date(2024, 2, 1), 1, 29)]

@@ -53,6 +53,9 @@ CASES = [
     (Q.cheque_totals_per_account, Q.CHEQUE_TOTALS_SQL),
     (Q.duplicate_rate_per_account, Q.DUPLICATE_RATE_SQL),
     (Q.value_date_lag, Q.VALUE_DATE_LAG_SQL),
+    (Q.unexplained_balances, Q.UNEXPLAINED_BALANCES_SQL),
+    (Q.monthly_average_balance, Q.MONTHLY_AVERAGE_BALANCE_SQL),
+    (Q.reconciled_deliveries, Q.RECONCILED_DELIVERIES_SQL),
 ]
 
 
@@ -62,7 +65,7 @@ def test_matches_duckdb(spark, data_root, folder, query, sql):
     data_dir = os.path.join(data_root, folder)
     if not os.path.isdir(data_dir):
         pytest.skip(f"no {folder} tables")
-    assert_same_rows(query(spark, data_dir), data_dir, ["bank_txn"], sql)
+    assert_same_rows(query(spark, data_dir), data_dir, ["bank_txn", "statement_feed"], sql)
 
 
 def test_active_accounts_estimate_is_close(spark, data_root):

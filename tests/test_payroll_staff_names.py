@@ -40,6 +40,7 @@ STAFF = [
     (S.department_headcount, S.DEPARTMENT_HEADCOUNT_SQL),
     (S.employee_salary_ranks, S.EMPLOYEE_SALARY_RANKS_SQL),
     (S.management_chain, S.MANAGEMENT_CHAIN_SQL),
+    (S.team_payroll, S.TEAM_PAYROLL_SQL),
 ]
 FOLDERS = ["sf0.001", "odd"]
 
@@ -66,8 +67,9 @@ def test_staff_matches_duckdb(spark, data_root, folder, query, sql):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_capitalized_names_match_duckdb(spark, data_root, folder):
+def test_formatted_names_match_duckdb(spark, data_root, folder):
     d = _dir(data_root, folder)
+    assert_same_rows(N.uppercase_names(spark, d), d, ["person_names"], N.UPPERCASE_NAMES_SQL)
     assert_same_rows(N.capitalized_names(spark, d), d, ["person_names"], N.CAPITALIZED_NAMES_SQL)
 
 
