@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 CREDIT = "CR"
 DEBIT = "DR"
 
-# Exact calendar day text: four-digit year, dash, two-digit month, dash, two-digit day.
-DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# Exact calendar day text: four-digit year from 0001 on, dash, two-digit month, dash, two-digit
+# day. Nothing may follow, also no line break, which "$" would let pass.
+DAY_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 DAY_FORMAT = "yyyy-MM-dd"
 
 # Per-line money is held exactly as decimal(28,10) before it is summed, so that a total

@@ -41,7 +41,7 @@ def chain_to_top(nodes: DataFrame, id_col: str, parent_col: str, root_marker: in
     state = nodes.select(
         node.alias("node"),
         F.when(is_root, node).otherwise(parent).alias("ptr"),
-        F.when(is_root, F.lit(0)).when(parent.isNotNull(), F.lit(1)).alias("dist"),
+        F.when(is_root, F.lit(0)).when(parent.isNotNull(), F.lit(1)).cast("long").alias("dist"),
         F.when(is_root, F.lit(RESOLVED)).when(parent.isNull(), F.lit(DEAD))
         .otherwise(F.lit(UNRESOLVED)).alias("status"))
     state = state.checkpoint()

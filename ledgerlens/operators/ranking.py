@@ -9,10 +9,10 @@ single task. These operators compute the same values without ever gathering a pa
   window runs over the small table of distinct pairs, and the result is joined back to
   the rows. Adaptive execution broadcasts that table when it is small and otherwise
   splits the hot join keys.
-* ``row_number`` and ``ntile`` need distinct positions among tied rows. Rows of a
-  (partition, value) pair are spread over salt buckets sized from the pair's row count
-  (at most ``rows_per_bucket`` rows each); each bucket is numbered by a window of its
-  own, and bucket offsets come from the small table of (pair, bucket) counts.
+* ``row_number`` and ``ntile`` need distinct positions among tied rows. The rows are put in
+  order across tasks by one range exchange, which cuts large partitions and runs of ties
+  alike. Each range is numbered by itself and continues from the row counts of the ranges
+  before it.
 
 NULL partition values form one partition; NULL order values tie with each other and come
 first in ascending order (last in descending order), as in Spark's default ordering.
@@ -28,8 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.columns import quote
-
-DEFAULT_ROWS_PER_BUCKET = 1_000_000
+from ledgerlens.session import checkpoint_root
 
 _KEY = "_rank_key"
 _N = "_rank_n"
@@ -122,39 +121,39 @@ def top_ranked(df: DataFrame, partition_by: Sequence[str], order_by: str, k: int
 
 
 def _positions(df: DataFrame, partition_by: Sequence[str], order_by: str,
-               descending: bool, rows_per_bucket: int) -> DataFrame:
+               descending: bool, ranges: int | None) -> DataFrame:
     """Rows with a distinct 1-based position ``_pos`` in partition order and the
     partition's row count ``_total``.
 
-    Rows are told apart by ``monotonically_increasing_id``, which is stable when the
-    input is a table scan; checkpoint an input whose row order can change when it is
-    recomputed (the output of a shuffle) before numbering it.
+    The ranges come from a sample, and could be cut elsewhere if they were computed again,
+    so the exchanged rows are checkpointed before they are counted and numbered.
     """
-    keyed = _keyed(df, partition_by, order_by).withColumn(
-        "_row", F.monotonically_increasing_id())
-    sizes = keyed.groupBy(_KEY).agg(F.count(F.lit(1)).alias(_N))
-    buckets = F.greatest(F.lit(1), F.ceil(F.col(_N) / F.lit(rows_per_bucket)))
-    salted = (keyed.join(sizes, _KEY)
-              .withColumn("_bucket", F.pmod(F.xxhash64("_row"), buckets)))
-    bucket_counts = salted.groupBy(_KEY, "_bucket").agg(F.count(F.lit(1)).alias("_bn"))
-    part = Window.partitionBy(*_partition_of_key(partition_by))
-    ordered = part.orderBy(_order_key(order_by, descending), F.col("_bucket"))
-    offsets = bucket_counts.select(
-        _KEY, "_bucket",
-        F.coalesce(F.sum("_bn").over(ordered.rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_offset"),
-        F.sum("_bn").over(part).alias("_total"))
-    within = Window.partitionBy(_KEY, "_bucket").orderBy("_row")
-    return (salted.join(offsets, [_KEY, "_bucket"])
+    checkpoint_root(df.sparkSession)
+    value = F.col(quote(order_by))
+    order = [value.desc_nulls_last() if descending else value.asc_nulls_first(), F.col("_row")]
+    keyed = (df.withColumn(_KEY, F.struct(*[F.col(quote(p)) for p in partition_by]))
+             .withColumn("_row", F.monotonically_increasing_id()))
+    by = [F.col(_KEY), *order]
+    ranged = keyed.repartitionByRange(*by) if ranges is None else keyed.repartitionByRange(ranges, *by)
+    ranged = ranged.withColumn("_range", F.spark_partition_id()).checkpoint()
+
+    part = Window.partitionBy(_KEY)
+    before = part.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy(_KEY, "_range").agg(F.count(F.lit(1)).alias(_N)).select(
+        _KEY, "_range", F.coalesce(F.sum(_N).over(before), F.lit(0)).alias("_offset"),
+        F.sum(_N).over(part).alias("_total"))
+    within = Window.partitionBy(_KEY, "_range").orderBy(*order)
+    return (ranged.join(offsets, [_KEY, "_range"])
             .withColumn("_pos", F.col("_offset") + F.row_number().over(within)))
 
 
 def with_row_number(df: DataFrame, partition_by: Sequence[str], order_by: str,
                     name: str = "row_number", descending: bool = False,
-                    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                    ranges: int | None = None) -> DataFrame:
     """Numbers 1..n within each partition in order; tied rows take consecutive numbers
-    in no set order."""
-    pos = _positions(df, partition_by, order_by, descending, rows_per_bucket)
+    in no set order. ``ranges`` sets how many tasks share the rows; by default Spark's
+    number of shuffle partitions."""
+    pos = _positions(df, partition_by, order_by, descending, ranges)
     return pos.select(*[quote(c) for c in df.columns], F.col("_pos").cast("int").alias(name))
 
 
@@ -170,10 +169,10 @@ def ntile_of(position: Column, total: Column, n: int) -> Column:
 
 def with_ntile(df: DataFrame, partition_by: Sequence[str], order_by: str, n: int,
                name: str = "ntile", descending: bool = False,
-               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+               ranges: int | None = None) -> DataFrame:
     """Splits each partition into n ordered buckets of near-equal size."""
     if n < 1:
         raise ValueError("ntile needs n >= 1")
-    pos = _positions(df, partition_by, order_by, descending, rows_per_bucket)
+    pos = _positions(df, partition_by, order_by, descending, ranges)
     return pos.select(*[quote(c) for c in df.columns],
                       ntile_of(F.col("_pos"), F.col("_total"), n).alias(name))

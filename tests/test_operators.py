@@ -47,11 +47,12 @@ def test_type_and_amount_truth_table(spark):
 
 def test_parse_day_accepts_exact_days_only(spark):
     texts = ["2023-02-28", "2023-02-30", "31/12/2023", "2023-01-05 00:00:00", " 2023-03-04",
-             "NA", None, "20230708", "2024-02-29", "12023-01-01", "2023-1-05"]
+             "NA", None, "20230708", "2024-02-29", "12023-01-01", "2023-1-05",
+             "0000-01-01", "2023-01-05\n"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(parse_day("t")).collect()]
     assert got == [dt.date(2023, 2, 28), None, None, None, None, None, None, None,
-                   dt.date(2024, 2, 29), None, None]
+                   dt.date(2024, 2, 29), None, None, None, None]
 
 
 def test_strict_parse_fails_on_bad_text(spark):
@@ -131,10 +132,10 @@ def test_account_totals_with_both_amounts_and_no_deposits(spark):
 
 def test_integer_key_cases(spark):
     texts = ["20", "020", " 20", "+20", "-5", "x", "30.0", "", "N/A", "4O", None,
-             "99999999999999999999"]
+             "99999999999999999999", "20\n", "20\t"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(integer_key("t")).collect()]
-    assert got == [20, 20, 20, 20, -5, None, None, None, None, None, None, None]
+    assert got == [20, 20, 20, 20, -5, None, None, None, None, None, None, None, None, None]
 
 
 def test_outer_joins_match_spark_joins(spark):
@@ -185,17 +186,17 @@ def test_rankings_match_window_functions(spark, parts):
     assert sorted(map(tuple, means.collect()), key=str) == sorted(map(tuple, ref.collect()), key=str)
 
 
-def test_row_number_and_ntile_with_small_buckets(spark):
+def test_row_number_and_ntile_over_many_ranges(spark):
     rnd = random.Random(3)
     rows = [(rnd.choice(["x", "y"]), rnd.choice([1, 2, None])) for _ in range(200)]
     df = spark.createDataFrame(rows, "p string, v int")
-    numbered = with_row_number(df, ["p"], "v", rows_per_bucket=7).collect()
+    numbered = with_row_number(df, ["p"], "v", ranges=7).collect()
     for p in ["x", "y"]:
         part = sorted((r.row_number, r.v) for r in numbered if r.p == p)
         assert [n for n, _ in part] == list(range(1, len(part) + 1))
         assert [(v is not None, v or 0) for _, v in part] == \
             sorted((v is not None, v or 0) for _, v in part)
-    tiles = with_ntile(df, ["p"], "v", 3, rows_per_bucket=5).collect()
+    tiles = with_ntile(df, ["p"], "v", 3, ranges=5).collect()
     ref = df.withColumn("t", F.ntile(3).over(Window.partitionBy("p").orderBy("v")))
     ours = sorted((r.p, r.ntile) for r in tiles)
     assert ours == sorted((r.p, r.t) for r in ref.collect())
