@@ -7,8 +7,9 @@ reaches a signature slot fills it, so two texts agree in a slot with a probabili
 to their weighted Jaccard similarity. Bands of slots propose pairs, and the pairs are
 verified on the whole texts.
 
-All texts of a band's group are compared, within tasks of bounded size, but only the links
-that join a task's similar texts leave it, at most one for each text.
+Texts of a band's group are compared in tasks of bounded size. Only the links that join a
+task's similar texts leave it, at most one for each text, and texts that links have joined
+already are not compared again.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from ledgerlens.llm.workers import prepare_workers, stored
 
 BANDS, ROWS = 20, 5
 SLOTS = BANDS * ROWS
-#: Texts, and their bytes, in a block; a task compares two blocks at a time.
+#: Texts, and their bytes, in a block; a task compares at most two blocks at a time.
 BLOCK_TEXTS, BLOCK_BYTES = 1000, 8 << 20
 COLUMNS = 4096
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -159,21 +160,8 @@ def _banded(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("id", "node", "text").mapInArrow(run, f"id {kind}, node binary, bands array<long>")
 
 
-def _find_links(groups: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
-    """Links (``a``, ``b``) that join all similar texts among those that share a ``key`` in ``groups``.
-
-    Groups with the same members count once. A large group is dealt into blocks, and each
-    pair of blocks is compared by itself, so no task holds more than two of them.
-    """
-    sizes = groups.join(texts.select("node", F.octet_length("text").alias("bytes")), "node").groupBy("key").agg(
-        F.count("*").alias("n"), F.sum("bytes").alias("bytes"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("set"))
-    blocks = F.greatest(F.ceil(F.col("n") / BLOCK_TEXTS), F.ceil(F.col("bytes") / BLOCK_BYTES)).cast("int")
-    once = sizes.groupBy("n", "set").agg(F.min("key").alias("key"), F.max(blocks).alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    dealt = (groups.join(once, "key").select("key", "node", own.alias("own"), other.alias("other"))
-             .select(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("part"), "node"))
-
+def _links(dealt: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
+    """Links (``a``, ``b``) that join all similar texts among those that share a ``part`` in ``dealt``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "part"):
             a, b = similar_texts(batch["text"], batch["part"].to_numpy(), words, similarity)
@@ -183,6 +171,60 @@ def _find_links(groups: DataFrame, texts: DataFrame, words: int, similarity: flo
             .mapInArrow(run, "a binary, b binary"))
 
 
+def _blocks(texts: Column, size: Column) -> Column:
+    return F.greatest(F.ceil(texts / BLOCK_TEXTS), F.ceil(size / BLOCK_BYTES)).cast("int")
+
+
+def _block(blocks: str, dealing: Column) -> Column:
+    """The block that a text falls into, another one in each dealing."""
+    return F.pmod(F.xxhash64("node", dealing), F.col(blocks)).cast("int")
+
+
+def _similar_classes(groups: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
+    """``node`` and ``component`` of all texts with a similar one among those that share a ``key`` in ``groups``.
+
+    Groups with the same members count once. A large group is dealt into blocks twice, and
+    only texts of one block are compared. Nearly all copies of one text are joined by then;
+    _stragglers compares the others with the whole group.
+    """
+    sized = texts.select("node", F.octet_length("text").cast("long").alias("bytes"))
+    sizes = groups.join(sized, "node").groupBy("key").agg(
+        F.count("*").alias("n"), F.sum("bytes").alias("bytes"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("set"))
+    once = stored(sizes.groupBy("n", "set").agg(
+        F.min("key").alias("key"), F.max(_blocks(F.col("n"), F.col("bytes"))).alias("blocks")).select("key", "blocks"), "group-blocks")
+    dealings = F.explode(F.sequence(F.lit(0), F.least(F.col("blocks") - 1, F.lit(1)))).alias("dealing")
+    dealt = (groups.join(once, "key").select("key", "node", "blocks", dealings)
+             .select(F.xxhash64("key", "dealing", _block("blocks", F.col("dealing"))).alias("part"), "node"))
+    classes = stored(connected_components(_links(dealt, texts, words, similarity)), "classes")
+    large = once.filter("blocks > 1")
+    if large.isEmpty():
+        return classes
+    members = stored(groups.join(large, "key").join(sized, "node").join(classes, "node", "left")
+                     .withColumn("component", F.coalesce("component", "node")), "large-groups")
+    more = _links(_stragglers(members), texts, words, similarity)
+    known = classes.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    return stored(connected_components(known.unionAll(more)), "classes")
+
+
+def _stragglers(members: DataFrame) -> DataFrame:
+    """Deal large groups so that each text outside a group's main component meets every other text.
+
+    ``members`` holds ``key``, ``node``, ``bytes``, ``blocks`` and ``component``. Texts of the main
+    component are joined already, so they need not meet each other.
+    """
+    parts = members.groupBy("key", "component").agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes"))
+    rest = (parts.groupBy("key").agg(F.max(F.struct("n", "bytes", "component")).alias("main"),
+                                     F.sum("n").alias("n"), F.sum("bytes").alias("bytes"))
+            .select("key", F.col("main.component").alias("main"),
+                    _blocks(F.col("n") - F.col("main.n"), F.col("bytes") - F.col("main.bytes")).alias("rest"))
+            .filter("rest > 0"))
+    own, alone = _block("blocks", F.lit(0)), _block("rest", F.lit(1))
+    met = F.transform(F.sequence(F.lit(0), F.col("rest") - 1), lambda r: F.xxhash64("key", r, own))
+    all_met = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: F.xxhash64("key", alone, b))
+    parts = F.when(F.col("component") == F.col("main"), met).otherwise(F.array_union(met, all_met))
+    return members.join(rest, "key").select("node", F.explode(parts).alias("part"))
+
+
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                            words: int = 5, similarity: float = 0.8) -> DataFrame:
     """One row per document: its id, and ``class_id``, the smallest id among its near copies.
@@ -224,7 +266,7 @@ def _classified(docs: DataFrame, id_col: str, text_col: str, words: int, similar
     wanted = groups.select("node").distinct().join(nodes, "node")
     texts = stored(docs.join(wanted, ["node", "id"], "left_semi").dropDuplicates(["node", "id"])
                    .select("node", "text"), "group-texts")
-    classes = stored(connected_components(_find_links(groups, texts, words, similarity)), "classes")
+    classes = _similar_classes(groups, texts, words, similarity)
     least = (nodes.join(classes, "node").groupBy("component").agg(F.min("id").alias("class_id")))
     joined = classes.join(least, "component").select("node", "class_id")
     alone = nodes.join(joined, "node", "left").select("node", F.coalesce("class_id", "id").alias("class_id"))
