@@ -100,10 +100,13 @@ def find_secrets(text: str, ratios: dict[str, float] | None = None) -> list[tupl
         spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 20]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     if ratios:
-        known = list(spans)
-        spans += [(m.start(), 3, m.end()) for m in TOKEN.finditer(text)
-                  if not any(a < m.end() and m.start() < b for a, _, b in known)
-                  and token_ratio(m[0], ratios) >= MIN_RATIO]
+        known, at, reached = sorted(spans), 0, 0
+        for m in TOKEN.finditer(text):
+            while at < len(known) and known[at][0] < m.end():
+                reached = max(reached, known[at][2])
+                at += 1
+            if reached <= m.start() and token_ratio(m[0], ratios) >= MIN_RATIO:
+                spans.append((m.start(), 3, m.end()))
     return sorted(spans)
 
 
