@@ -261,14 +261,16 @@ def _classified(docs: DataFrame, id_col: str, text_col: str, words: int, similar
     nodes = banded.filter(F.size("bands") > 0).groupBy("node").agg(F.min("id").alias("id"))
     keys = (banded.filter(F.size("bands") > 0).dropDuplicates(["node"])
             .select("node", F.explode("bands").alias("key")))
-    groups = stored(keys.join(keys.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1"), "key").drop("n"), "groups")
+    # What is joined to a column with hot values is stored first, so Spark can split their rows over tasks.
+    shared = stored(keys.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key"), "shared-keys")
+    groups = stored(keys.join(shared, "key"), "groups")
     # Joined on text and id, a text that many documents share is read once and lies in no hot task.
     wanted = groups.select("node").distinct().join(nodes, "node")
     texts = stored(docs.join(wanted, ["node", "id"], "left_semi").dropDuplicates(["node", "id"])
                    .select("node", "text"), "group-texts")
     classes = _similar_classes(groups, texts, words, similarity)
-    least = (nodes.join(classes, "node").groupBy("component").agg(F.min("id").alias("class_id")))
+    least = stored(nodes.join(classes, "node").groupBy("component").agg(F.min("id").alias("class_id")), "class-ids")
     joined = classes.join(least, "component").select("node", "class_id")
-    alone = nodes.join(joined, "node", "left").select("node", F.coalesce("class_id", "id").alias("class_id"))
-    return (banded.join(alone, "node", "left")
+    named = stored(nodes.join(joined, "node", "left").select("node", F.coalesce("class_id", "id").alias("class_id")), "text-classes")
+    return (banded.join(named, "node", "left")
             .select("id", "node", F.coalesce("class_id", "id").alias("class_id"), (F.size("bands") > 0).alias("worded")))
