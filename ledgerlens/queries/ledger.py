@@ -10,6 +10,8 @@ them returns; the tests run both and compare.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -416,7 +418,7 @@ def debit_lines_by_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 def cheque_lines_per_account_by_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cheque line count per account by SQL over a temporary view, which is dropped
     before the result is returned: the result keeps its own resolved plan."""
-    view = "curated_ledger_for_cheques"
+    view = f"curated_ledger_{uuid.uuid4().hex}"  # of this call alone
     _curated(spark, data_dir).createOrReplaceTempView(view)
     try:
         return spark.sql(f"""

@@ -115,18 +115,11 @@ def resolved_department_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sql_join(spark: SparkSession, data_dir: str, text: str) -> DataFrame:
-    emp_view, dept_view = "staff_employee", "staff_department"
-    employees(spark, data_dir).createOrReplaceTempView(emp_view)
-    departments(spark, data_dir).createOrReplaceTempView(dept_view)
-    try:
-        return spark.sql(text.format(e=emp_view, d=dept_view))
-    finally:
-        spark.catalog.dropTempView(emp_view)
-        spark.catalog.dropTempView(dept_view)
+    return spark.sql(text, e=employees(spark, data_dir), d=departments(spark, data_dir))
 
 
 # The department id an employee's text denotes, in Spark SQL.
-_SPARK_DEPT_KEY = """CASE WHEN trim(e.emp_dept_id) RLIKE '^[+-]?[0-9]+$'
+_SPARK_DEPT_KEY = r"""CASE WHEN trim(e.emp_dept_id) RLIKE r'^[+-]?[0-9]+\z'
          THEN try_cast(trim(e.emp_dept_id) AS BIGINT) END"""
 
 

@@ -121,3 +121,13 @@ def test_distinct_estimates_within_three_deviations(spark, data_root):
                        f"FROM '{d}/payroll.parquet'").fetchall()[0]
     assert abs(got["approx_salaries"] - exact[0]) <= 0.15 * exact[0]
     assert abs(got["approx_names"] - exact[1]) <= 0.15 * exact[1]
+
+
+def test_sql_joins_match_the_same_texts_as_the_join_operator(spark, tmp_path):
+    staff = [(1, "20"), (2, " 020 "), (3, "20\n"), (4, "20\t"), (5, None), (6, "x")]
+    spark.createDataFrame(staff, "emp_id int, emp_dept_id string").write.parquet(str(tmp_path / "employee.parquet"))
+    spark.createDataFrame([("Sales", 20)], "dept_name string, dept_id long").write.parquet(str(tmp_path / "department.parquet"))
+    views = spark.catalog.listTables()
+    joins = [join(spark, str(tmp_path)) for join in (S.employee_department_pairs, S.pairs_by_comma_join, S.pairs_by_join_on)]
+    assert [sorted(r.emp_id for r in df.collect()) for df in joins] == [[1, 2]] * 3
+    assert spark.catalog.listTables() == views
