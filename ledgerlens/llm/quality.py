@@ -2,9 +2,11 @@
 
 Each text has two histograms: of character classes and of common words. The reference of
 a language is the sum over all its texts that pass the basic rules. A text is dropped if
-the Jensen-Shannon distance of either histogram from the reference is too large. Short
-texts have noisy histograms, so each test has a least length. Everything is built-in
-column functions.
+the Jensen-Shannon distance of either histogram from the reference is too large, or if it
+has far fewer common words than the reference, as lists and menus do. What is too far
+follows from the spread over the language's own texts. Short texts have noisy histograms,
+so distances and shares of words are scaled by length. Everything is built-in column
+functions.
 """
 
 from __future__ import annotations
@@ -29,8 +31,13 @@ CLASSES = ("letter", "space", "digit", "mark", "symbol", "other")
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-CLASS_MIN_CHARS, CLASS_MAX_DISTANCE = 200, 0.25
-WORD_MIN_WORDS, WORD_MAX_DISTANCE = 100, 0.45
+#: Limits lie so many spreads above a language's median. A spread is the way from the lower quartile to the median.
+CLASS_SPREADS, WORD_SPREADS, SCARCITY_SPREADS = 6, 8, 5
+#: Clean texts with numbers or names in them lie up to this far above the median.
+CLASS_MIN_CHARS, CLASS_LEAST_EXCESS = 200, 0.15
+WORD_MIN_WORDS, WORD_LEAST_DISTANCE = 100, 0.3
+#: The spread of scarcity if chance alone places the common words; few texts may show less.
+CHANCE_SPREAD = 0.674
 
 
 def bound(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -106,6 +113,19 @@ def distance(a: Column, b: Column) -> Column:
     return F.sqrt(F.greatest(total(terms), F.lit(0.0)))
 
 
+def scarcity(common: Column, reference: Column, n_words: Column) -> Column:
+    """How far the share of common words lies below the reference's, in standard deviations of chance."""
+    def angle(x: Column) -> Column:
+        return F.asin(F.sqrt(_common_share(x)))
+
+    return 2 * F.sqrt(n_words) * (angle(reference) - angle(common))
+
+
+def _common_share(histogram: Column) -> Column:
+    total = F.aggregate(histogram, F.lit(0.0), lambda s, v: s + v)
+    return 1 - F.get(histogram, 0) / F.nullif(total, F.lit(0.0))
+
+
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   lang_col: str = "lang") -> DataFrame:
     """One row per document: its counts, ``base_failed``, both distances and ``kept``.
@@ -121,11 +141,26 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     sizes = {"classes": len(CLASSES), "common": len(_LETTERS)}
     sums = [F.array(*[F.sum(F.when(~F.col("base_failed"), F.col(c)[k])).cast("double") for k in range(n)])
             .alias(f"_{c}") for c, n in sizes.items()]
+    common = F.col("common").cast("array<double>")
     judged = features.join(features.groupBy("_lang").agg(*sums), "_lang", "left").select(
         id_col, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         distance(F.col("classes").cast("array<double>"), F.col("_classes")).alias("class_distance"),
-        distance(F.col("common").cast("array<double>"), F.col("_common")).alias("word_distance"))
-    odd_classes = (F.col("word_chars") >= CLASS_MIN_CHARS) & (F.col("class_distance") > CLASS_MAX_DISTANCE)
-    odd_words = (F.col("n_words") >= WORD_MIN_WORDS) & (F.col("word_distance") > WORD_MAX_DISTANCE)
-    return judged.withColumn("kept", ~(F.col("base_failed") | F.coalesce(odd_classes, F.lit(False))
-                                       | F.coalesce(odd_words, F.lit(False))))
+        distance(common, F.col("_common")).alias("word_distance"), "_lang",
+        scarcity(common, F.col("_common"), F.col("n_words")).alias("_scarcity"),
+        (_common_share(common) < _common_share(F.col("_common")) / 2).alias("_few"))
+    judged = stored(judged.withColumn("_scaled", F.col("word_distance") * F.sqrt("n_words")), "quality-distances")
+    quartiles = judged.filter(~F.col("base_failed")).groupBy("_lang").agg(*[
+        F.percentile_approx(c, [0.25, 0.5]).alias(f"{c}_quartiles") for c in ("class_distance", "_scaled", "_scarcity")])
+
+    def above(column: str, spreads: int, least_spread: float = 0.0) -> Column:
+        """Whether the value lies more than so many spreads above its language's median."""
+        lower, median = (F.get(f"{column}_quartiles", k) for k in (0, 1))
+        return F.col(column) > median + spreads * F.greatest(median - lower, F.lit(least_spread))
+
+    odd_classes = (F.col("word_chars") >= CLASS_MIN_CHARS) & above("class_distance", CLASS_SPREADS, CLASS_LEAST_EXCESS / CLASS_SPREADS)
+    odd_words = ((F.col("n_words") >= WORD_MIN_WORDS) & (F.col("word_distance") > WORD_LEAST_DISTANCE)
+                 & above("_scaled", WORD_SPREADS))
+    few_words = F.col("_few") & above("_scarcity", SCARCITY_SPREADS, CHANCE_SPREAD)
+    odd = [F.coalesce(test, F.lit(False)) for test in (odd_classes, odd_words, few_words)]
+    return (judged.join(quartiles, "_lang", "left").withColumn("kept", ~(F.col("base_failed") | odd[0] | odd[1] | odd[2]))
+            .select(*[c for c in judged.columns if c not in ("_lang", "_scarcity", "_few", "_scaled")], "kept"))
