@@ -1,7 +1,7 @@
 """Benchmark items that leaked into training documents, whole or edited.
 
-Word n-grams of the items are counted over all documents. Each item keeps its rare ones
-as seeds; a document that holds a seed is aligned with the item around that place by the
+Word n-grams of the items are counted over all documents. A document that holds a rare one
+of an item, or any two in matching places, is aligned with the item around there by the
 Smith-Waterman method, word by word, so copies with changed, added or missing words score
 as well. Items are handled in blocks of bounded size, each against all documents.
 """
@@ -24,7 +24,7 @@ from ledgerlens.llm.workers import prepare_workers
 
 SEED_WORDS = 3
 MATCH, MISMATCH, GAP = 2, -1, 1
-#: A seed may occur this many times as often as the item's median n-gram.
+#: A rare n-gram may occur this many times as often as the item's median one.
 COMMON_FACTOR, COMMON_LEAST = 4, 10
 ITEMS_PER_BLOCK = 5000
 _BITS = 22
@@ -65,10 +65,10 @@ def _found(hashes: np.ndarray, first: np.ndarray, grams: np.ndarray, quick: np.n
     return at[hit], index[hit]
 
 
-def rare_seeds(docs: DataFrame, text_col: str, seeds: Seeds) -> Seeds:
-    """Count the n-grams over all documents; keep those not much commoner than the item's median.
+def rare_seeds(docs: DataFrame, text_col: str, seeds: Seeds) -> np.ndarray:
+    """Count the n-grams over all documents; tell which are not much commoner than the item's median.
 
-    An item that leaked often keeps its seeds, as all its n-grams are then equally common.
+    In an item that leaked often, those that its edited copies share can be common as well.
     """
     quick = seeds.filter()
 
@@ -91,8 +91,7 @@ def rare_seeds(docs: DataFrame, text_col: str, seeds: Seeds) -> Seeds:
     for own in np.split(by_item, np.flatnonzero(np.diff(seeds.item[by_item])) + 1):
         if len(own):
             limits[seeds.item[own[0]]] = max(COMMON_LEAST, COMMON_FACTOR * np.median(counted[own]))
-    rare = counted <= limits[seeds.item]
-    return Seeds(*(x[rare] for x in seeds))
+    return counted <= limits[seeds.item]
 
 
 def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
@@ -110,9 +109,14 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
+def _slack(length: np.ndarray | int) -> np.ndarray | int:
+    """How far added or missing words may shift parts of an item of so many words."""
+    return length // 2 + SEED_WORDS
+
+
 def _regions(starts: np.ndarray, length: int, size: int) -> list[tuple[int, int]]:
     """Stretches of a document, around where the item would lie, overlapping ones joined."""
-    slack = length // 2 + SEED_WORDS
+    slack = _slack(length)
     out: list[tuple[int, int]] = []
     for start in np.unique(starts):
         lo, hi = max(0, int(start) - slack), min(size, int(start) + length + slack)
@@ -138,16 +142,18 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
                            T.StructField("end_word", T.LongType())])
     found = None
     for block in batched(items.toLocalIterator(), ITEMS_PER_BLOCK):
-        item_words, grams = item_grams([r["text"] for r in block])
-        seeds = rare_seeds(docs, text_col, grams)
+        item_words, seeds = item_grams([r["text"] for r in block])
+        rare = rare_seeds(docs, text_col, seeds)
         leaks = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-                 .mapInArrow(_aligner(schema, [r["item_id"] for r in block], item_words, seeds, min_score), schema))
+                 .mapInArrow(_aligner(schema, [r["item_id"] for r in block], item_words, seeds, rare, min_score), schema))
         found = leaks if found is None else found.unionAll(leaks)
     return docs.sparkSession.createDataFrame([], schema) if found is None else found
 
 
-def _aligner(schema: T.StructType, item_ids: list, item_words: list[np.ndarray], seeds: Seeds, min_score: float):
+def _aligner(schema: T.StructType, item_ids: list, item_words: list[np.ndarray], seeds: Seeds, rare: np.ndarray,
+             min_score: float):
     quick = seeds.filter()
+    slack = _slack(np.array([len(w) for w in item_words], np.int64))
     ends = np.searchsorted(seeds.grams, seeds.grams, "right")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,9 +164,15 @@ def _aligner(schema: T.StructType, item_ids: list, item_words: list[np.ndarray],
             again = ends[index] - index
             at, index = np.repeat(at, again), np.repeat(index, again) + _steps(again)
             doc = np.searchsorted(words.first, at, "right") - 1
-            order = np.lexsort((seeds.item[index], doc))
-            doc, item = doc[order], seeds.item[index][order]
-            start = (at - seeds.place[index])[order] - words.first[doc]
+            start = at - seeds.place[index] - words.first[doc]
+            order = np.lexsort((start, seeds.item[index], doc))
+            doc, item, start = doc[order], seeds.item[index][order], start[order]
+            # A common n-gram counts if another one of the item stands where it would in a copy.
+            near = (np.diff(doc) == 0) & (np.diff(item) == 0) & (np.diff(start) <= slack[item[1:]])
+            used = rare[index][order]
+            used[1:] |= near
+            used[:-1] |= near
+            doc, item, start = doc[used], item[used], start[used]
             cuts = np.flatnonzero((np.diff(doc) != 0) | (np.diff(item) != 0)) + 1
             rows = []
             for own in np.split(np.arange(len(doc)), cuts) if len(doc) else []:
