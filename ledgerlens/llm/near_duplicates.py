@@ -234,18 +234,21 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     without words are alone, each with its own id. A text shorter than ``words`` words is one
     run. Repeated rows stay repeated.
     """
-    found = _classified(docs, id_col, text_col, words, similarity)
-    return found.select(F.col("id").alias(id_col), "class_id")
+    banded, classes = _text_classes(docs, id_col, text_col, words, similarity)
+    return (banded.join(classes.select("node", "class_id"), "node", "left")
+            .select(F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id")))
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          words: int = 5, similarity: float = 0.8) -> DataFrame:
-    """Keep one row of each class of near_duplicate_classes, one with the class's smallest id.
+    """Keep one row of each group of near copies, one with the group's smallest id.
 
-    Texts without words are alone, so all of them stay.
+    Groups are told apart by their texts, so different texts stay even if they share an id or
+    have none. Texts without words are alone, so all of them stay.
     """
-    kept = (_classified(docs, id_col, text_col, words, similarity).filter("id <=> class_id AND worded")
-            .groupBy("class_id").agg(F.min("node").alias("_node")).withColumnRenamed("class_id", "_id"))
+    _, classes = _text_classes(docs, id_col, text_col, words, similarity)
+    kept = (classes.groupBy("component").agg(F.min(F.struct(F.col("id").isNull(), "id", "node")).alias("first"))
+            .select(F.col("first.id").alias("_id"), F.col("first.node").alias("_node")))
     named = docs.withColumn("_node", _node(text_col))
     worded = F.coalesce(F.col(text_col).rlike(WORD_PATTERN), F.lit(False))
     chosen = (named.filter(worded).join(kept, F.col(id_col).eqNullSafe(F.col("_id")) & (named["_node"] == kept["_node"]),
@@ -253,8 +256,12 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     return chosen.unionAll(named.filter(~worded)).drop("_node")
 
 
-def _classified(docs: DataFrame, id_col: str, text_col: str, words: int, similarity: float) -> DataFrame:
-    """``id``, ``node``, ``class_id`` and whether the text has words, for every row."""
+def _text_classes(docs: DataFrame, id_col: str, text_col: str, words: int, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """``id`` and ``node`` of every row, and for each distinct text with words its class.
+
+    The second table holds ``node``, its smallest ``id``, ``component`` (the same for all near
+    copies) and ``class_id``, the smallest id in the component. Ids are null if all are.
+    """
     prepare_workers(docs.sparkSession)
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), _node(text_col).alias("node"))
     banded = stored(_banded(docs, words), "signatures")
@@ -266,11 +273,12 @@ def _classified(docs: DataFrame, id_col: str, text_col: str, words: int, similar
     groups = stored(keys.join(shared, "key"), "groups")
     # Joined on text and id, a text that many documents share is read once and lies in no hot task.
     wanted = groups.select("node").distinct().join(nodes, "node")
-    texts = stored(docs.join(wanted, ["node", "id"], "left_semi").dropDuplicates(["node", "id"])
+    same = (docs["node"] == wanted["node"]) & docs["id"].eqNullSafe(wanted["id"])
+    texts = stored(docs.join(wanted, same, "left_semi").dropDuplicates(["node", "id"])
                    .select("node", "text"), "group-texts")
     classes = _similar_classes(groups, texts, words, similarity)
     least = stored(nodes.join(classes, "node").groupBy("component").agg(F.min("id").alias("class_id")), "class-ids")
-    joined = classes.join(least, "component").select("node", "class_id")
-    named = stored(nodes.join(joined, "node", "left").select("node", F.coalesce("class_id", "id").alias("class_id")), "text-classes")
-    return (banded.join(named, "node", "left")
-            .select("id", "node", F.coalesce("class_id", "id").alias("class_id"), (F.size("bands") > 0).alias("worded")))
+    joined = classes.join(least, "component").select("node", "component", "class_id")
+    named = stored(nodes.join(joined, "node", "left").select(
+        "node", "id", F.coalesce("component", "node").alias("component"), F.coalesce("class_id", "id").alias("class_id")), "text-classes")
+    return banded, named
