@@ -1,9 +1,10 @@
 """Conversations rebuilt from messages that quote each other.
 
 Lines that begin with ``>`` quote another message, ``>>`` a quote within a quote, and so
-on. Each quoted passage is normalised, hashed and looked up among the texts that messages
-wrote themselves; the latest earlier message that matches the outermost quote is the one
-replied to. Replies form trees, which are followed up to their first message by doubling
+on. Each quoted passage, and each paragraph and line of it, is normalised, hashed and looked
+up among the texts that messages wrote themselves and the parts of these, so a reply may
+quote a message in part or answer between its lines. The longest match of the outermost
+quotes tells which message is replied to, the latest one if several have that text. Replies form trees, which are followed up to their first message by doubling
 steps. Everything is built-in column functions.
 """
 
@@ -16,6 +17,8 @@ from ledgerlens.llm.workers import stored
 
 #: Equal stretches of the id range in which messages with one text are searched separately.
 STRETCHES = 256
+#: Shorter parts of a text, such as greetings, don't tell whose they are. Whole messages may be shorter.
+PART_CHARS = 12
 _QUOTE = r"^((?:[ \t]*>)*)[ \t]?"
 
 
@@ -41,8 +44,19 @@ def normalised(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), r"[\x20\x09-\x0D]+", " "))
 
 
+def parts_of(passage: Column) -> Column:
+    """A passage, its paragraphs and its lines, normalised, each once and none empty."""
+    pieces = F.concat(F.array(passage), F.split(passage, r"\n(?:[ \t]*\n)+"), F.split(passage, "\n"))
+    return F.filter(F.array_distinct(F.transform(pieces, normalised)), lambda x: x != "")
+
+
+def _keys(text: Column) -> tuple[Column, Column]:
+    """Hashes of a text as a whole message and as a part of one; null for parts that are too short."""
+    return F.xxhash64(text, F.lit("whole")), F.when(F.length(text) >= PART_CHARS, F.xxhash64(text))
+
+
 def _originals_before(quotes: DataFrame, originals: DataFrame) -> DataFrame:
-    """For each quote (``hash``, ``at``) the largest id below ``at`` whose own text has the hash.
+    """For each quote (``hash``, ``at``, ``rank``) the largest id below ``at`` whose own text has the hash.
 
     Within a stretch of ids a running maximum finds it; earlier stretches contribute their
     largest id, so a text that very many messages share is spread over STRETCHES tasks.
@@ -53,8 +67,8 @@ def _originals_before(quotes: DataFrame, originals: DataFrame) -> DataFrame:
     quotes = quotes.select("*", stretch)
     originals = originals.select("hash", "at", stretch).join(quotes.select("hash").distinct(), "hash", "left_semi")
     within = Window.partitionBy("hash", "stretch").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
-    events = (quotes.select("hash", "at", "stretch", "level", F.lit(None).cast("long").alias("own"))
-              .unionAll(originals.select("hash", "at", "stretch", F.lit(None).cast("int"), "at")))
+    events = (quotes.select("hash", "at", "stretch", "rank", F.lit(None).cast("long").alias("own"))
+              .unionAll(originals.select("hash", "at", "stretch", F.lit(None).cast(quotes.schema["rank"].dataType), "at")))
     near = events.withColumn("near", F.max("own").over(within)).filter("own IS NULL")
     last = originals.groupBy("hash", "stretch").agg(F.max("at").alias("last"))
     carried = (last.unionAll(quotes.select("hash", "stretch", F.lit(None).cast("long"))).groupBy("hash", "stretch")
@@ -62,7 +76,7 @@ def _originals_before(quotes: DataFrame, originals: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("hash").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     carried = carried.select("hash", "stretch", F.max("last").over(earlier).alias("far"))
     return (near.join(carried, ["hash", "stretch"])
-            .select("at", "level", F.coalesce("near", "far").alias("original")).filter("original IS NOT NULL"))
+            .select("at", "rank", F.coalesce("near", "far").alias("original")).filter("original IS NOT NULL"))
 
 
 def _roots(replies: DataFrame) -> DataFrame:
@@ -90,7 +104,7 @@ def link_replies(messages: DataFrame, id_col: str = "message_id", text_col: str
     Replaces the text by the message's own words, without quotes, and adds ``conversation_id``
     (id of its first message), ``parent_id`` (message replied to, or null) and ``reply_order``
     (replies since the first message); order a conversation by that and the id. Messages
-    that quote nothing known start a conversation. Null texts have no words and no quotes.
+    that quote nothing known, or only very short parts of messages, start a conversation. Null texts have no words and no quotes.
     Repeated rows stay, with equal results; rows without an id are alone, with null ids.
     Input columns with the names of the added ones are replaced.
     """
@@ -98,12 +112,18 @@ def link_replies(messages: DataFrame, id_col: str = "message_id", text_col: str
     parts = stored(messages.select(F.col(id_col).cast("long").alias("at"), passages(F.col(text_col)).alias("parts"))
                    .filter("at IS NOT NULL").dropDuplicates(["at"]), "passages")
     own = F.array_join(F.transform(F.filter("parts", lambda p: p["level"] == 0), lambda p: p["text"]), "\n")
-    originals = parts.select("at", normalised(own).alias("text")).filter("text != ''").select(F.xxhash64("text").alias("hash"), "at")
+    own_parts = F.flatten(F.transform(F.filter("parts", lambda p: p["level"] == 0), lambda p: parts_of(p["text"])))
+    wholes = parts.select("at", normalised(own).alias("text")).filter("text != ''").select(_keys(F.col("text"))[0].alias("hash"), "at")
+    pieces = (parts.select("at", F.explode(F.array_distinct(own_parts)).alias("text"))
+              .select(_keys(F.col("text"))[1].alias("hash"), "at").filter("hash IS NOT NULL"))
+    originals = stored(wholes.unionAll(pieces), "original-texts")
     quotes = (parts.select("at", F.explode(F.filter("parts", lambda p: p["level"] > 0)).alias("part"))
-              .select("at", F.col("part.level").alias("level"), normalised(F.col("part.text")).alias("text"))
-              .filter("text != ''").select("at", "level", F.xxhash64("text").alias("hash")))
+              .select("at", F.col("part.level").alias("level"), F.explode(parts_of(F.col("part.text"))).alias("text"))
+              .select("at", "level", (-F.length("text")).alias("longest"), F.posexplode(F.array(*_keys(F.col("text")))).alias("partial", "hash"))
+              .filter("hash IS NOT NULL").select("at", "hash", F.struct("level", "longest", "partial").alias("rank")))
+    quotes = stored(quotes, "quoted-texts")
     parents = (_originals_before(quotes, originals).groupBy("at")
-               .agg(F.min(F.struct("level", (-F.col("original")).alias("latest"))).alias("best"))
+               .agg(F.min(F.struct("rank", (-F.col("original")).alias("latest"))).alias("best"))
                .select("at", (-F.col("best.latest")).alias("parent")))
     replies = stored(parts.select("at").join(parents, "at", "left").select(F.col("at").alias("id"), "parent"), "replies")
     placed = _roots(replies).join(replies, "id").select(
