@@ -90,7 +90,6 @@ def words_of(column: pa.Array, folded: bool = False) -> Words:
 
     Folded fingerprints ignore the case of ASCII letters and punctuation after a word.
     """
-    table = _FOLDED if folded else _TABLE
     data, bounds = text_bytes(column)
     space = _SPACE[data]
     begins = ~space
@@ -98,6 +97,12 @@ def words_of(column: pa.Array, folded: bool = False) -> Words:
     heads = bounds[:-1][bounds[:-1] < len(data)]
     begins[heads] = ~space[heads]
     starts = np.flatnonzero(begins)
+    return Words(word_hashes(data, starts, folded), starts, np.searchsorted(starts, bounds), data, bounds)
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, folded: bool = False) -> np.ndarray:
+    """Fingerprint of the word at each of ``starts``; white space after it counts for nothing."""
+    table = _FOLDED if folded else _TABLE
     hashes = np.zeros(len(starts), np.uint64)
     at = 0
     while at < len(starts):
@@ -111,7 +116,7 @@ def words_of(column: pa.Array, folded: bool = False) -> Words:
             value = value * ((place // _SPAN) * 2 + 1).astype(np.uint64)
         hashes[at:to] = np.add.reduceat(value, own - own[0])
         at = to
-    return Words(mix(hashes), starts, np.searchsorted(starts, bounds), data, bounds)
+    return mix(hashes)
 
 
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
