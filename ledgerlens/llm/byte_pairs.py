@@ -28,6 +28,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 BATCH_WORDS, KNOWN_WORDS = 200_000, 400_000
 #: Longer texts are split bit by bit.
 LONG_TEXT = 1 << 20
+#: Stands where no token does.
+NONE = -1
 _coders: dict[int, BytePairs] = {}
 
 
@@ -37,67 +39,83 @@ class BytePairs:
     def __init__(self, ranks: bytes, split: str = SPLIT):
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.merges = {left << 32 | right: rank for token, rank in self.ranks.items() for k in range(1, len(token))
+                       if (left := self.ranks.get(token[:k])) is not None and (right := self.ranks.get(token[k:])) is not None}
+        self.of_byte = np.array([*[self.ranks[bytes([b])] for b in range(256)], NONE])
         self.split = regex.compile(split)
-        self.known: dict[str, bytes] = {}  # ids as 32-bit integers
-
-    def replay(self, words: list[bytes]) -> list[list[int]]:
-        """Token ids of every word; merges are applied to all words, by rank and then from left to right."""
-        ranks = self.ranks
-        symbols: list[bytes] = []
-        for word in words:
-            symbols += [word[i:i + 1] for i in range(len(word))]
-            symbols.append(b"")  # no pair reaches over the end of a word
-        size = len(symbols)
-        after, before = [*range(1, size + 1)], [*range(-1, size - 1)]
-        places: dict[int, list[int]] = {}
-        for at, (left, right) in enumerate(pairwise(symbols)):
-            if left and right and (rank := ranks.get(left + right)) is not None:
-                places.setdefault(rank, []).append(at)
+        self.known: dict[str, bytes] = {}  # ids as little-endian 32-bit integers
+
+    def replay(self, words: list[bytes]) -> list[bytes]:
+        """Ids of every word; merges are applied to all words, by rank and then from left to right."""
+        if not words:
+            return []
+        # No pair reaches over the end of a word, where a symbol of no token stands.
+        ends = np.cumsum([len(word) + 1 for word in words]) - 1
+        line = np.frombuffer(b"\0".join([*words, b""]), np.uint8).astype(np.int64)
+        line[ends] = 256
+        start = self.of_byte[line]
+        symbols, places = start.tolist(), self._places(start)
+        after, before = [*range(1, len(symbols) + 1)], [*range(-1, len(symbols) - 1)]
+        merge = self.merges.get
         agenda = [*places]
         heapify(agenda)
         while agenda:
             rank = heappop(agenda)
-            own = sorted(places.pop(rank, ()))
+            own = sorted(places.pop(rank))
             for k, at in enumerate(own):
                 right = after[at]
-                left_symbol, right_symbol = symbols[at], symbols[right]
-                if not (left_symbol and right_symbol) or ranks.get(merged := left_symbol + right_symbol) != rank:
+                if merge(symbols[at] << 32 | symbols[right]) != rank:
                     continue  # another merge has taken one of the two
-                symbols[at], symbols[right] = merged, b""
+                symbols[at], symbols[right] = rank, NONE
                 after[at] = end = after[right]
                 before[end] = at
                 sooner = False
-                for first, pair in ((at, merged + symbols[end]), (before[at], symbols[before[at]] + merged if at else merged)):
-                    if len(pair) > len(merged) and (new := ranks.get(pair)) is not None:
-                        if new not in places:
-                            places[new] = []
-                            heappush(agenda, new)
-                        places[new].append(first)
-                        sooner |= new < rank
+                if (new := merge(rank << 32 | symbols[end])) is not None:
+                    if new in places:
+                        places[new].append(at)
+                    else:
+                        places[new] = [at]
+                        heappush(agenda, new)
+                    sooner = new < rank
+                left = before[at]
+                if left >= 0 and (new := merge(symbols[left] << 32 | rank)) is not None:
+                    if new in places:
+                        places[new].append(left)
+                    else:
+                        places[new] = [left]
+                        heappush(agenda, new)
+                    sooner |= new < rank
                 if sooner and k + 1 < len(own):  # a merge of lower rank comes before the rest of this one
-                    places.setdefault(rank, []).extend(own[k + 1:])
+                    places[rank] = own[k + 1:]
                     heappush(agenda, rank)
                     break
-        out, at = [], 0
-        for word in words:
-            ids, end = [], at + len(word)
-            while at < end:
-                ids.append(ranks[symbols[at]])
-                at = after[at]
-            out.append(ids)
-            at = end + 1
-        return out
+        final = np.array(symbols)
+        left = final != NONE
+        ids = final[left].astype("<i4").tobytes()
+        bounds = np.concatenate([[0], np.cumsum(left)[ends] * 4]).tolist()
+        return [ids[a:b] for a, b in pairwise(bounds)]
+
+    def _places(self, symbols: np.ndarray) -> dict[int, list[int]]:
+        """The index of the first pairs: where two neighbours merge, by the rank of the merge."""
+        pairs, of_pair = np.unique(symbols[:-1] << 32 | symbols[1:], return_inverse=True)
+        ranks = np.array([self.merges.get(pair, NONE) for pair in pairs.tolist()], np.int64)[of_pair]
+        order = np.argsort(ranks, kind="stable")
+        order = order[np.searchsorted(ranks[order], 0):]
+        cuts = np.flatnonzero(np.diff(ranks[order])) + 1
+        return {int(ranks[own[0]]): own.tolist() for own in np.split(order, cuts) if len(own)}
 
     def learn(self, words: set[str]) -> None:
         """Encode words that are not known yet. One that is a token itself needs no merges."""
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         new = {word: word.encode() for word in words - self.known.keys()}
-        ids = {word: [self.ranks[data]] for word, data in new.items() if data in self.ranks}
-        rest = [word for word in new if word not in ids]
-        ids.update(zip(rest, self.replay([new[word] for word in rest]), strict=True))
-        for word, own in ids.items():
-            self.known[word] = np.array(own, np.int32).tobytes()
+        rest = []
+        for word, data in new.items():
+            if data in self.ranks:
+                self.known[word] = self.ranks[data].to_bytes(4, "little")
+            else:
+                rest.append(word)
+        self.known.update(zip(rest, self.replay([new[word] for word in rest]), strict=True))
 
     def words(self, text: str) -> Iterator[list[str]]:
         """The matches of the split pattern, in lists of bounded size."""
@@ -107,7 +125,7 @@ class BytePairs:
             yield from map(list, batched((m[0] for m in self.split.finditer(text)), BATCH_WORDS))
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
-        """The ids of each text, as 32-bit integers."""
+        """The ids of each text, as little-endian 32-bit integers."""
         coded: list[list[bytes]] = []
         held: list[tuple[int, list[str]]] = []
         size = 0
@@ -158,7 +176,7 @@ def encode_byte_pairs(docs: DataFrame, rank_path: str, text_col: str = "text", s
         coder = _coder(ranks, split)
         for column in batches:
             coded = coder.encode(t.as_py() or "" for t in column)
-            ids = np.frombuffer(b"".join(coded), np.int32)
+            ids = np.frombuffer(b"".join(coded), "<i4")
             offsets = np.cumsum([0, *map(len, coded)]) // ids.itemsize
             decoded = [coder.decode(ids[a:b].tolist()) for a, b in pairwise(offsets)]
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))

@@ -11,6 +11,7 @@ part are counted by such sets, and every order of the filters follows from these
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator, Sequence
 from itertools import permutations
@@ -187,12 +188,11 @@ def audit_orders(profile: DataFrame, names: str) -> DataFrame:
     ``good_lost`` and ``toxic_lost`` among the removed, and ``shapley``, what its filter removes in all
     orders together. An empty profile gives no rows.
     """
-    steps = [F.struct(F.lit("".join(order)).alias("filter_order"), F.lit(k + 1).alias("step"),
-                      F.lit(sum(1 << names.index(c) for c in order[:k])).alias("before"),
-                      F.lit(1 << names.index(order[k])).alias("own"))
-             for order in permutations(names) for k in range(len(names))]
+    steps = [{"filter_order": "".join(order), "step": k + 1, "before": sum(1 << names.index(c) for c in order[:k]),
+              "own": 1 << names.index(order[k])} for order in permutations(names) for k in range(len(names))]
+    table = F.from_json(F.lit(json.dumps(steps)), "array<struct<filter_order:string,step:int,before:int,own:int>>")
     parts = profile.groupBy("part").agg(F.collect_list(F.struct("fails", "n", "good", "toxic")).alias("sets"))
-    rows = parts.select("part", "sets", F.explode(F.array(*steps)).alias("at")).select("part", "sets", "at.*")
+    rows = parts.select("part", "sets", F.inline(table))
     before, own = F.col("before"), F.col("own")
 
     def total(chosen, value=lambda s: s["n"]) -> Column:

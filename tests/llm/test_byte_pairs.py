@@ -36,7 +36,7 @@ def test_every_token_and_neighbouring_tokens(coder, library):
 def test_merges_alone_give_the_library_ids(coder, library):
     text = " internationalisation aaaaaaaaab été😀😀 zzzzz  antidisestablishmentarianism1234567 \n\n\n ...!!!???"
     words = coder.split.findall(text)
-    assert coder.replay([w.encode() for w in words]) == [library.encode_ordinary(w) for w in words]
+    assert [list(memoryview(c).cast("i")) for c in coder.replay([w.encode() for w in words])] == [library.encode_ordinary(w) for w in words]
 
 
 @settings(deadline=None, max_examples=300)
