@@ -20,12 +20,12 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.workers import prepare_workers
+from ledgerlens.llm.workers import prepare_workers, return_memory, unused_name
 
 #: Splits texts as the public rank files expect.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words held at a time, and words remembered from one batch to the next.
-BATCH_WORDS, KNOWN_WORDS = 200_000, 400_000
+BATCH_WORDS, KNOWN_WORDS = 100_000, 150_000
 #: Longer texts are split bit by bit.
 LONG_TEXT = 1 << 20
 #: Stands where no token does.
@@ -181,11 +181,10 @@ def encode_byte_pairs(docs: DataFrame, rank_path: str, text_col: str = "text", s
             decoded = [coder.decode(ids[a:b].tolist()) for a, b in pairwise(offsets)]
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))
             yield pa.StructArray.from_arrays([lists, pa.array(decoded, pa.binary()).cast(pa.string())], names=added)
-        coder.known.clear()  # the worker may go on to other work
+        coder.known.clear()
+        return_memory()
 
-    name = "_coded"
-    while name in docs.columns:
-        name += "_"
+    name = unused_name("_coded", docs.columns)
     coded = docs.withColumn(name, F.arrow_udf(run, "struct<token_ids:array<int>,decoded:string>")(F.col(text_col)))
     return coded.select(*[F.col(f"`{c}`") for c in docs.columns if c not in added],
                         *[F.col(f"{name}.{c}").alias(c) for c in added])

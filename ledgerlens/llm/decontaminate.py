@@ -8,8 +8,7 @@ as well. Items are handled in blocks of bounded size, each against all documents
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import batched
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -20,13 +19,13 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from ledgerlens.llm.words import inside, owners, slices, window_hashes, words_of
-from ledgerlens.llm.workers import prepare_workers
+from ledgerlens.llm.workers import prepare_workers, return_memory
 
 SEED_WORDS = 3
 MATCH, MISMATCH, GAP = 2, -1, 1
 #: A rare n-gram may occur this many times as often as the item's median one.
 COMMON_FACTOR, COMMON_LEAST = 4, 10
-ITEMS_PER_BLOCK = 5000
+ITEMS_PER_BLOCK, CHARS_PER_BLOCK = 5000, 8 << 20
 _BITS = 22
 
 
@@ -127,6 +126,20 @@ def _regions(starts: np.ndarray, length: int, size: int) -> list[tuple[int, int]
     return out
 
 
+def _item_blocks(items: DataFrame, item_id_col: str, item_text_col: str) -> Iterator[tuple[list, list]]:
+    """Ids and texts of the items, in blocks of at most ITEMS_PER_BLOCK items and about CHARS_PER_BLOCK characters."""
+    ids, texts, size = [], [], 0
+    for item, text in items.select(item_id_col, item_text_col).toLocalIterator():
+        if ids and (len(ids) == ITEMS_PER_BLOCK or size + len(text or "") > CHARS_PER_BLOCK):
+            yield ids, texts
+            ids, texts, size = [], [], 0
+        ids.append(item)
+        texts.append(text)
+        size += len(text or "")
+    if ids:
+        yield ids, texts
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                item_id_col: str = "item_id", item_text_col: str = "text", min_score: float = 0.5) -> DataFrame:
     """One row for each document and item found in it: id, ``item_id``, ``score``, ``start_word``, ``end_word``.
@@ -136,22 +149,51 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     rows. Without items the result is empty.
     """
     prepare_workers(docs.sparkSession)
-    items = items.select(F.col(item_id_col).alias("item_id"), F.col(item_text_col).alias("text"))
-    schema = T.StructType([T.StructField(id_col, docs.schema[id_col].dataType), items.schema["item_id"],
-                           T.StructField("score", T.DoubleType()), T.StructField("start_word", T.LongType()),
-                           T.StructField("end_word", T.LongType())])
+    schema = _leak_schema(docs.schema[id_col], items.schema[item_id_col].dataType)
     found = None
-    for block in batched(items.toLocalIterator(), ITEMS_PER_BLOCK):
-        item_words, seeds = item_grams([r["text"] for r in block])
-        rare = rare_seeds(docs, text_col, seeds)
+    for ids, texts in _item_blocks(items, item_id_col, item_text_col):
         leaks = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-                 .mapInArrow(_aligner(schema, [r["item_id"] for r in block], item_words, seeds, rare, min_score), schema))
+                 .mapInArrow(_aligner(docs, text_col, schema, ids, texts, min_score), schema))
         found = leaks if found is None else found.unionAll(leaks)
     return docs.sparkSession.createDataFrame([], schema) if found is None else found
 
 
-def _aligner(schema: T.StructType, item_ids: list, item_words: list[np.ndarray], seeds: Seeds, rare: np.ndarray,
-             min_score: float):
+def drop_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text", item_id_col: str = "item_id",
+               item_text_col: str = "text", min_score: float = 0.5) -> DataFrame:
+    """Drop the rows whose text holds an item, by the rules of find_leaks.
+
+    Each row is judged by its text alone, so shared or missing ids don't matter.
+    """
+    prepare_workers(docs.sparkSession)
+    schema = _leak_schema(T.StructField("row", T.LongType()), items.schema[item_id_col].dataType)
+    kept = docs
+    for ids, texts in _item_blocks(items, item_id_col, item_text_col):
+        kept = kept.filter(_clean(_aligner(docs, text_col, schema, ids, texts, min_score))(F.col(text_col)))
+    return kept
+
+
+def _clean(find: Callable):
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in batches:
+            clean = np.ones(len(column), bool)
+            for found in find(iter([pa.record_batch([pa.array(range(len(column))), column], ["id", "text"])])):
+                clean[found["row"].to_numpy()] = False
+            yield pa.array(clean)
+        return_memory()
+
+    return F.arrow_udf(run, "boolean")
+
+
+def _leak_schema(id_field: T.StructField, item_type: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(id_field.name, id_field.dataType), T.StructField("item_id", item_type),
+                         T.StructField("score", T.DoubleType()), T.StructField("start_word", T.LongType()),
+                         T.StructField("end_word", T.LongType())])
+
+
+def _aligner(docs: DataFrame, text_col: str, schema: T.StructType, item_ids: list, item_texts: list, min_score: float) -> Callable:
+    """Finds the items of a block in batches of ``id`` and ``text``; their n-grams are counted over ``docs`` first."""
+    item_words, seeds = item_grams(item_texts)
+    rare = rare_seeds(docs, text_col, seeds)
     quick = seeds.filter()
     slack = _slack(np.array([len(w) for w in item_words], np.int64))
     ends = np.searchsorted(seeds.grams, seeds.grams, "right")

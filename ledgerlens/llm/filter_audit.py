@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.words import mix, slices, text_bytes, word_hashes
-from ledgerlens.llm.workers import prepare_workers, stored
+from ledgerlens.llm.workers import prepare_workers, return_memory, stored, unused_name
 
 COUNTS = ("n_words", "n_distinct", "n_capitals", "n_chars", "n_symbols")
 #: What a byte can mean, as bits of the transducer's output.
@@ -129,19 +129,14 @@ def with_text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
             parts = [count_texts(part["text"]) for part in slices([pa.record_batch([column], ["text"])], "text")]
             yield pa.StructArray.from_arrays(
                 [pa.array(np.concatenate([p[c] for p in parts] or [[]]), pa.int64()) for c in COUNTS], names=list(COUNTS))
+        return_memory()
 
     rest = [c for c in docs.columns if c not in COUNTS or c == text_col]
-    name = _free_name("_counts", docs.columns)
+    name = unused_name("_counts", docs.columns)
     counted = docs.withColumn(name, F.arrow_udf(run, f"struct<{','.join(fields)}>")(F.col(text_col)))
     return counted.select(*[F.col(f"`{c}`") for c in rest], *[F.col(f"{name}.{c}").alias(c) for c in COUNTS])
 
 
-def _free_name(name: str, taken: Sequence[str]) -> str:
-    while name in taken:
-        name += "_"
-    return name
-
-
 def failure_profile(docs: DataFrame, failures: Sequence[Column], labels: DataFrame, id_col: str = "doc_id",
                     text_col: str = "text", part_col: str = "source") -> DataFrame:
     """Count the documents of each part by the set of filters that they fail.

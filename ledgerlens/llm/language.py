@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.words import text_bytes
-from ledgerlens.llm.workers import prepare_workers
+from ledgerlens.llm.workers import prepare_workers, return_memory, unused_name
 
 STRETCH = 64
 UNITS = 8
 #: Stretches that are read side by side.
 BLOCK = 4096
+#: Times as many documents as wanted are looked at to find those with the lowest hashes.
+CANDIDATES = 4
 UNDETERMINED = "und"
 
 
@@ -29,18 +31,20 @@ def training_stretches(docs: DataFrame, id_col: str, text_col: str, lang_col: st
                        docs_per_language: int = 400, stretches: int = 6) -> DataFrame:
     """A bounded sample of labelled text: ``lang`` and ``piece``, a stretch of characters.
 
-    For each language the ``docs_per_language`` documents whose hashed ids come first are
-    taken, and from each the given number of stretches, at hashed places.
+    For each language the ``docs_per_language`` documents whose hashes come first are taken,
+    and from each the given number of stretches, at hashed places.
     """
-    usable = docs.filter(F.col(lang_col).isNotNull() & (F.length(text_col) > 0))
-    order = Window.partitionBy(lang_col).orderBy(F.xxhash64(F.col(id_col)), F.col(id_col))
-    chosen = (usable.select(lang_col, id_col).withColumn("_n", F.row_number().over(order))
-              .filter(F.col("_n") <= docs_per_language).select(lang_col, id_col).distinct())
-    places = [F.substring(text_col, F.pmod(F.xxhash64(F.col(id_col), F.lit(k)),
-                                           F.greatest(F.length(text_col) - STRETCH, F.lit(1))).cast("int") + 1,
-                          F.lit(STRETCH)) for k in range(stretches)]
-    return (usable.join(F.broadcast(chosen), [lang_col, id_col], "left_semi")
-            .select(F.col(lang_col).alias("lang"), F.col(id_col).alias("_id"), F.explode(F.array(*places)).alias("piece")))
+    usable = (docs.filter(F.col(lang_col).isNotNull() & (F.length(text_col) > 0))
+              .select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("hash")))
+    # Only rows whose hash is so low that few of their language can lie below it compete for a place.
+    share = usable.groupBy("lang").agg((CANDIDATES * docs_per_language / F.count("*")).alias("share"))
+    places = [F.substring("text", F.pmod(F.xxhash64(F.col("hash"), F.lit(k)), F.greatest(F.length("text") - STRETCH, F.lit(1)))
+                          .cast("int") + 1, F.lit(STRETCH)) for k in range(stretches)]
+    candidates = (usable.join(F.broadcast(share), "lang").filter(F.col("hash") / 2.0 ** 64 + 0.5 <= F.col("share"))
+                  .select("lang", "hash", F.array(*places).alias("pieces")).dropDuplicates(["lang", "hash"]))
+    first = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    return (candidates.withColumn("place", first).filter(F.col("place") <= docs_per_language)
+            .select("lang", F.explode("pieces").alias("piece")))
 
 
 def _logistic(x: np.ndarray) -> np.ndarray:
@@ -201,16 +205,20 @@ def identify_languages(docs: DataFrame, network: ByteNetwork, text_col: str = "t
     """Add ``lang_pred``, ``score`` (0 to 1) and ``lang_shares`` (language to share of positions).
 
     Every position of the whole text counts. A text that is null or has no letter gets
-    ``und``, score 0 and no shares. Input columns with these names are replaced.
+    ``und``, score 0 and no shares, and so does every text if the network knows no language.
+    Input columns with these names are replaced.
     """
     prepare_workers(docs.sparkSession)
     languages = network.languages
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        names = np.array(languages, object)
+        names = np.array(languages or [UNDETERMINED], object)
         for column in batches:
-            pooled, shares = label_texts(column, network)
-            known = np.array([has_letter(t.as_py()) for t in column], bool)
+            if languages:
+                pooled, shares = label_texts(column, network)
+                known = np.array([has_letter(t.as_py()) for t in column], bool)
+            else:
+                pooled, shares, known = np.zeros((1, len(column))), np.zeros((0, len(column))), np.zeros(len(column), bool)
             best = pooled.argmax(axis=0)
             score = np.clip(pooled[best, np.arange(len(column))], 0, 1)
             yield pa.StructArray.from_arrays(
@@ -219,8 +227,10 @@ def identify_languages(docs: DataFrame, network: ByteNetwork, text_col: str = "t
                  pa.array([[(lang, float(s)) for lang, s in zip(languages, own, strict=True) if s > 0] if k else []
                            for k, own in zip(known, shares.T, strict=True)], pa.map_(pa.string(), pa.float64()))],
                 names=["lang_pred", "score", "lang_shares"])
+        return_memory()
 
     label = F.arrow_udf(run, "struct<lang_pred:string,score:double,lang_shares:map<string,double>>")
     added = ["lang_pred", "score", "lang_shares"]
-    coded = docs.drop(*added).withColumn("_label", label(F.col(text_col)))
-    return coded.select("*", *[F.col(f"_label.{c}").alias(c) for c in added]).drop("_label")
+    name = unused_name("_label", docs.columns)
+    coded = docs.drop(*added).withColumn(name, label(F.col(text_col)))
+    return coded.select("*", *[F.col(f"{name}.{c}").alias(c) for c in added]).drop(name)

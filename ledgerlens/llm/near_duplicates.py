@@ -23,12 +23,12 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.words import WORD_PATTERN, mix, shingles, slices, whole_groups, words_of
-from ledgerlens.llm.workers import prepare_workers, stored
+from ledgerlens.llm.workers import prepare_workers, return_memory, stored, unused_name
 
 BANDS, ROWS = 20, 5
 SLOTS = BANDS * ROWS
 #: Texts, and their bytes, in a block; a task compares at most two blocks at a time.
-BLOCK_TEXTS, BLOCK_BYTES = 1000, 8 << 20
+BLOCK_TEXTS, BLOCK_BYTES = 1000, 4 << 20
 COLUMNS = 4096
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -155,6 +155,7 @@ def _banded(docs: DataFrame, words: int) -> DataFrame:
             bounds = np.concatenate([[0], np.cumsum(known * BANDS)]).astype(np.int32)
             bands = pa.ListArray.from_arrays(pa.array(bounds), pa.array(band_keys(signature[known]).ravel()))
             yield pa.RecordBatch.from_arrays([batch["id"], batch["node"], bands], ["id", "node", "bands"])
+        return_memory()
 
     kind = docs.schema["id"].dataType.simpleString()
     return docs.select("id", "node", "text").mapInArrow(run, f"id {kind}, node binary, bands array<long>")
@@ -166,6 +167,7 @@ def _links(dealt: DataFrame, texts: DataFrame, words: int, similarity: float) ->
         for batch in whole_groups(batches, "part"):
             a, b = similar_texts(batch["text"], batch["part"].to_numpy(), words, similarity)
             yield pa.RecordBatch.from_arrays([batch["node"].take(pa.array(x)) for x in (a, b)], ["a", "b"])
+        return_memory()
 
     return (dealt.join(texts, "node").select("part", "node", "text").repartition("part").sortWithinPartitions("part")
             .mapInArrow(run, "a binary, b binary"))
@@ -247,13 +249,14 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     have none. Texts without words are alone, so all of them stay.
     """
     _, classes = _text_classes(docs, id_col, text_col, words, similarity)
+    node, own_id, own_node = (unused_name(name, docs.columns) for name in ("_node", "_kept_id", "_kept_node"))
     kept = (classes.groupBy("component").agg(F.min(F.struct(F.col("id").isNull(), "id", "node")).alias("first"))
-            .select(F.col("first.id").alias("_id"), F.col("first.node").alias("_node")))
-    named = docs.withColumn("_node", _node(text_col))
+            .select(F.col("first.id").alias(own_id), F.col("first.node").alias(own_node)))
+    named = docs.withColumn(node, _node(text_col))
     worded = F.coalesce(F.col(text_col).rlike(WORD_PATTERN), F.lit(False))
-    chosen = (named.filter(worded).join(kept, F.col(id_col).eqNullSafe(F.col("_id")) & (named["_node"] == kept["_node"]),
-                                        "left_semi").dropDuplicates([id_col, "_node"]))
-    return chosen.unionAll(named.filter(~worded)).drop("_node")
+    same = F.col(id_col).eqNullSafe(F.col(own_id)) & (F.col(node) == F.col(own_node))
+    chosen = named.filter(worded).join(kept, same, "left_semi").dropDuplicates([id_col, node])
+    return chosen.unionAll(named.filter(~worded)).drop(node)
 
 
 def _text_classes(docs: DataFrame, id_col: str, text_col: str, words: int, similarity: float) -> tuple[DataFrame, DataFrame]:

@@ -22,12 +22,12 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.workers import prepare_workers
+from ledgerlens.llm.workers import prepare_workers, return_memory, unused_name
 
 #: The library's word mark, and the blank that stands for it here: texts of single bytes
 #: take less memory.
 MARK, BLANK = "▁", " "
-CACHED_SEGMENTS = 700_000
+CACHED_SEGMENTS = 400_000
 #: Texts whose new segments are encoded together.
 TEXTS = 500
 _encoders: dict[str, PieceEncoder] = {}
@@ -150,10 +150,12 @@ def encode_pieces(docs: DataFrame, model_path: str, text_col: str = "text", add_
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))
             yield pa.StructArray.from_arrays(
                 [lists, pa.array(decoded, pa.string()), pa.array(corrected, pa.int64())], names=added)
-        known.clear()  # the worker may go on to other work
+        known.clear()
+        return_memory()
 
     encode = F.arrow_udf(run, "struct<piece_ids:array<int>,decoded:string,n_corrected:bigint>")
-    coded = rest.withColumn("_coded", encode(F.col(text_col)))
+    name = unused_name("_coded", docs.columns)
+    coded = rest.withColumn(name, encode(F.col(text_col)))
     return coded.select(*[F.col(f"`{c}`") for c in rest.columns if c not in added],
-                        *[F.col(f"_coded.{c}").alias(c) for c in added])
+                        *[F.col(f"{name}.{c}").alias(c) for c in added])
 

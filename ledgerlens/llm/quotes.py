@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.workers import stored
+from ledgerlens.llm.workers import stored, unused_name
 
 #: Equal stretches of the id range in which messages with one text are searched separately.
 STRETCHES = 256
@@ -126,9 +126,10 @@ def link_replies(messages: DataFrame, id_col: str = "message_id", text_col: str
                .agg(F.min(F.struct("rank", (-F.col("original")).alias("latest"))).alias("best"))
                .select("at", (-F.col("best.latest")).alias("parent")))
     replies = stored(parts.select("at").join(parents, "at", "left").select(F.col("at").alias("id"), "parent"), "replies")
+    name = unused_name("_id", messages.columns)
     placed = _roots(replies).join(replies, "id").select(
-        F.col("id").alias("_id"), F.col("up").alias("conversation_id"), F.col("parent").alias("parent_id"),
+        F.col("id").alias(name), F.col("up").alias("conversation_id"), F.col("parent").alias("parent_id"),
         F.col("steps").alias("reply_order"))
     words = F.transform(F.filter(passages(F.col(text_col)), lambda p: p["level"] == 0), lambda p: p["text"])
     return (messages.withColumn(text_col, F.when(F.col(text_col).isNotNull(), F.trim(F.array_join(words, "\n"))))
-            .join(placed, F.col(id_col) == F.col("_id"), "left").drop("_id"))
+            .join(placed, F.col(id_col) == F.col(name), "left").drop(name))

@@ -29,9 +29,12 @@ NAMES = re.compile(r"passw|secret|token|api_?key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 #: A token for the models: unbroken characters of the usual credential alphabets.
-TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}(?![^\W\d_])")
+MIN_TOKEN = 20
+TOKEN = re.compile(rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{MIN_TOKEN},}}(?![^\W\d_])")
 #: Log-likelihood ratio per character pair from which a token counts as random.
 MIN_RATIO = 0.7
+#: Least length of what is left of a token beside a known secret, without the characters that join them.
+MIN_PART, JOINTS = 8, "-_=+/"
 SPAN_TYPE = "array<struct<kind:string,start:int,end:int>>"
 
 
@@ -102,11 +105,19 @@ def find_secrets(text: str, ratios: dict[str, float] | None = None) -> list[tupl
     if ratios:
         known, at, reached = sorted(spans), 0, 0
         for m in TOKEN.finditer(text):
+            free, parts = m.start(), []
             while at < len(known) and known[at][0] < m.end():
+                parts.append((max(free, reached), known[at][0]))
                 reached = max(reached, known[at][2])
                 at += 1
-            if reached <= m.start() and token_ratio(m[0], ratios) >= MIN_RATIO:
-                spans.append((m.start(), 3, m.end()))
+            parts.append((max(free, reached), m.end()))
+            for start, end in parts:
+                if end - start < m.end() - m.start():  # the rest of a token that known spans cover in part
+                    start += len(text[start:end]) - len(text[start:end].lstrip(JOINTS))
+                    end = start + len(text[start:end].rstrip(JOINTS))
+                # A short part must weigh as much as the shortest token that counts.
+                if end - start >= MIN_PART and token_ratio(text[start:end], ratios) >= MIN_RATIO * max(1, (MIN_TOKEN - 1) / (end - start - 1)):
+                    spans.append((start, 3, end))
     return sorted(spans)
 
 

@@ -16,7 +16,7 @@ from bisect import bisect_left
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.workers import stored
+from ledgerlens.llm.workers import stored, unused_name
 
 PROBES = 16
 #: Rows that one task numbers within a shard.
@@ -95,20 +95,21 @@ def balance_shards(docs: DataFrame, shards: int = 40, id_col: str = "doc_id", te
     added ones are replaced.
     """
     docs = docs.drop("size", "shard", "slot").withColumn("size", row_bytes(text_col))
+    piece, before, row = (unused_name(name, docs.columns) for name in ("_piece", "_before", "_row"))
     sizes = stored(docs.select(_key(text_col, id_col).alias("key"), "size"), "shard-keys")
     boundaries = find_boundaries(sizes, shards, tolerance)
     pieces = max(1, math.ceil(sizes.count() / shards / ROWS_PER_PIECE))
 
     def placed(key: Column) -> list[Column]:
         return [_keys_at_or_below(boundaries, key).cast("int").alias("shard"),
-                F.pmod(F.xxhash64(key), F.lit(pieces)).alias("_piece")]
+                F.pmod(F.xxhash64(key), F.lit(pieces)).alias(piece)]
 
-    order = Window.partitionBy("shard").orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (sizes.select(*placed(F.col("key"))).groupBy("shard", "_piece").count()
-               .select("shard", "_piece", F.coalesce(F.sum("count").over(order), F.lit(0)).alias("_before")))
-    within = Window.partitionBy("shard", "_piece").orderBy(F.col(id_col))
+    order = Window.partitionBy("shard").orderBy(piece).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (sizes.select(*placed(F.col("key"))).groupBy("shard", piece).count()
+               .select("shard", piece, F.coalesce(F.sum("count").over(order), F.lit(0)).alias(before)))
+    within = Window.partitionBy("shard", piece).orderBy(F.col(id_col))
     return (docs.select("*", *placed(_key(text_col, id_col)))
-            .withColumn("_row", F.row_number().over(within))
-            .join(offsets, ["shard", "_piece"])
-            .withColumn("slot", (F.col("_row") - 1 + F.col("_before")).cast("long"))
-            .drop("_piece", "_row", "_before"))
+            .withColumn(row, F.row_number().over(within))
+            .join(offsets, ["shard", piece])
+            .withColumn("slot", (F.col(row) - 1 + F.col(before)).cast("long"))
+            .drop(piece, row, before))

@@ -27,6 +27,7 @@ from ledgerlens.llm.workers import prepare_workers, stored
 from ledgerlens.operators.ranking import with_row_number
 
 STRETCH, FAN = 64, 64
+STRETCHES_PER_TASK = 5000
 DELETE, INSERT, KEEP, REROLE = "DIKR"
 DELETE_COST, INSERT_COST, REROLE_COST, TRUNCATED_COST = 4, 3, 3, 3
 #: A turn's code is a hexadecimal digit: 4 x fault + place of its role's initial, where x is any other one.
@@ -251,6 +252,9 @@ def cheapest_edits(coded: DataFrame) -> DataFrame:
     """
     prepare_workers(coded.sparkSession)
     stretches = stored(in_stretches(coded), "stretches")
+    # Codes take few bytes, but searches take time, so tasks are cut by the number of stretches.
+    tasks = math.ceil(stretches.count() / STRETCHES_PER_TASK)
+    stretches = stretches.repartition(max(1, tasks), "key", "stretch")
     long = stretches.filter("NOT last").select("key").distinct()
     if long.isEmpty():
         placed = stretches.withColumns({"entry": F.lit(0), "goal": F.lit(ENDS[1])})

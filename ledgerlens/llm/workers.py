@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 import tempfile
 import zipfile
+from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.session import output_dir
@@ -42,6 +45,25 @@ def prepare_workers(spark: SparkSession) -> None:
     _shipped.add(context.applicationId)
 
 
+def return_memory() -> None:
+    """Give memory that a task has freed back to the machine.
+
+    A worker process goes on to other tasks, also of other jobs, and would keep it otherwise.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
+def unused_name(name: str, taken: Iterable[str]) -> str:
+    """``name``, lengthened until no column among ``taken`` has it; case doesn't tell names apart."""
+    lower = {c.lower() for c in taken}
+    while name.lower() in lower:
+        name += "_"
+    return name
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a result to the cluster's shared folder and read it again.
 
