@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.decontaminate import find_leaks
+from ledgerlens.llm.decontaminate import drop_leaks
 from ledgerlens.llm.language import UNDETERMINED, identify_languages
 from ledgerlens.llm.near_duplicates import drop_near_duplicates
 from ledgerlens.llm.pieces import encode_pieces
@@ -23,8 +23,14 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told; fill in the language where it is missing."""
-    labelled = identify_languages(docs, language_network(docs))
+    """Drop documents whose language can't be told; fill in the language where it is missing.
+
+    Where no document states its language there is nothing to learn from, and all stay.
+    """
+    network = language_network(docs)
+    if not network.languages:
+        return docs
+    labelled = identify_languages(docs, network)
     return (labelled.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
             .withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns))
 
@@ -36,8 +42,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, whole or edited."""
-    leaks = find_leaks(docs, read_table(spark, data_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    return drop_leaks(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -46,8 +51,8 @@ def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def as_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode the texts as SentencePiece ids."""
-    return encode_pieces(docs, piece_model(), decode=False).select("doc_id", "lang", "source", "piece_ids")
+    """Encode the texts as SentencePiece ids, and give the text that these decode to."""
+    return encode_pieces(docs, piece_model()).select("doc_id", "lang", "source", "piece_ids", "decoded")
 
 
 STAGES = [
