@@ -409,10 +409,11 @@ def busy_debit_groups(spark: SparkSession, data_dir: str,
     return counts.where(F.expr(predicate))
 
 
-def debit_lines_by_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Debit lines selected by SQL over the curated ledger; no view stays in the session."""
-    return spark.sql("SELECT * FROM {ledger} WHERE TransactionType = 'DR'",
-                     ledger=_curated(spark, data_dir))
+def lines_of_type_by_sql(spark: SparkSession, data_dir: str, transaction_type: str = "DR") -> DataFrame:
+    """Lines of one type selected by SQL over the curated ledger; the type is a bound
+    parameter, never part of the SQL text. No view stays in the session."""
+    return spark.sql("SELECT * FROM {ledger} WHERE TransactionType = :type",
+                     args={"type": transaction_type}, ledger=_curated(spark, data_dir))
 
 
 def cheque_lines_per_account_by_sql(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -517,9 +518,10 @@ def split_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return J.read_split(spark, path)
 
 
-def curated_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The curated ledger written as CSV parts with headers, read back."""
-    path = output_dir(spark, "curated_csv", fresh=True)
+def curated_csv_sink(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The curated ledger written as CSV parts with headers, read back. Output that ``path``
+    already holds is replaced; without a path the folder is new."""
+    path = path or output_dir(spark, "curated_csv", fresh=True)
     write_csv(_curated(spark, data_dir), path)
     return read_csv_back(spark, path, L.CURATED_SCHEMA)
 
@@ -540,9 +542,10 @@ def totals_single_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv_back(spark, path, L.TOTALS_SCHEMA)
 
 
-def curated_parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The curated ledger written as Parquet, read back."""
-    path = output_dir(spark, "curated_parquet", fresh=True)
+def curated_parquet_sink(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The curated ledger written as Parquet, read back. Output that ``path`` already holds
+    is replaced; without a path the folder is new."""
+    path = path or output_dir(spark, "curated_parquet", fresh=True)
     write_parquet(_curated(spark, data_dir), path)
     return spark.read.parquet(path)
 

@@ -35,9 +35,9 @@ def name_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # The Unicode mapping of ß to SS is spelled out, as for the capitalized names.
-UPPERCASE_NAMES_SQL = "SELECT Seqno, upper(replace(Name, 'ß', 'SS')) AS Name FROM person_names"
+UPPERCASE_NAMES_SQL = """SELECT Seqno, Name, upper(replace(Name, 'ß', 'SS')) AS "Uppercase Name" FROM person_names"""
 
 
 def uppercase_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Names with every letter upper-cased."""
-    return person_names(spark, data_dir).select("Seqno", uppercase("Name").alias("Name"))
+    """Names as typed and, beside them, with every letter upper-cased."""
+    return person_names(spark, data_dir).select("Seqno", "Name", uppercase("Name").alias("Uppercase Name"))

@@ -20,10 +20,10 @@ from ledgerlens.functions.ledger import parse_day
 from ledgerlens.sources.statement_csv import CSV_READ_OPTIONS
 
 # An optionally signed run of digits.
-INTEGER_LITERAL = r"^[+-]?[0-9]+$"
+INTEGER_LITERAL = r"^[+-]?[0-9]+\z"
 # A decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), and an optional exponent, as Spark writes large doubles (1.2E7).
-DECIMAL_LITERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_LITERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 _INFERENCE_ORDER = ["int", "bigint", "double", "date"]
 

@@ -9,7 +9,7 @@ progress (and any per-key state) in a checkpoint folder, and writes to a sink fo
 * :func:`start_deduplication` keeps, per transaction key, the line with the lowest
   LINE_ID in a streaming aggregation's state, and upserts changed keys into a keyed table.
 * :func:`start_account_totals` keeps the amounts of each key's lowest LINE_ID in the same
-  way, and totals the accounts that a batch changed anew from the stored transactions.
+  way, and adds to the stored totals what a batch changed about them.
 * :func:`start_daily_totals` keeps running per-day totals, one row of state per day.
 * :func:`start_late_line_report` reports lines whose day is behind the watermark (the
   latest day seen in earlier batches minus the allowed delay) when they arrive.
@@ -26,13 +26,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlens.functions.ledger import EXACT_MONEY, money_total, parse_day, reported_money
+from ledgerlens.functions.ledger import EXACT_MONEY, parse_day, reported_money
 from ledgerlens.plans.ledger import (
     CURATED_COLUMNS,
     RAW_LINE_SCHEMA,
-    TOTALS_SCHEMA,
     TRANSACTION_KEY,
     classify,
     curate,
@@ -102,7 +102,7 @@ def start_deduplication(spark: SparkSession, landing_dir: str, table_dir: str,
 
 
 def read_deduplicated(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_keyed_table(spark, table_dir, _TXN_KEY, CURATED_COLUMNS)
+    return read_keyed_table(spark, table_dir, CURATED_COLUMNS)
 
 
 # -- account totals -------------------------------------------------------------------
@@ -124,24 +124,48 @@ def start_account_totals(spark: SparkSession, landing_dir: str, table_dir: str,
                .select(F.struct(*TRANSACTION_KEY).alias(_TXN_KEY), "Account_No", *amounts))
     kept_dir, totals_dir = f"{table_dir.rstrip('/')}/transactions", f"{table_dir.rstrip('/')}/totals"
     ensure_keyed_table(spark, kept_dir, winners.schema, _TXN_KEY)
-    ensure_keyed_table(spark, totals_dir, TOTALS_SCHEMA, "Account_No")
+    ensure_keyed_table(spark, totals_dir, _RUNNING_TOTALS, "Account_No")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        changed = merge_batch(session, kept_dir, batch, _TXN_KEY, batch_id + 1)
-        kept = read_keyed_table(session, kept_dir, _TXN_KEY, winners.columns)
-        totals = (kept.join(changed.select("Account_No").distinct(), "Account_No", "left_semi")
-                  .groupBy("Account_No").agg(money_total("WITHDRAWAL_AMT").alias("Total_Withdrawal"),
-                                             money_total("DEPOSIT_AMT").alias("Total_Deposit")))
-        merge_batch(session, totals_dir, totals, "Account_No", batch_id + 1)
+        session, number = batch.sparkSession, batch_id + 1
+        kept = read_keyed_table(session, kept_dir, before=number)
+        replaced = kept.join(batch.select(_TXN_KEY), _TXN_KEY, "left_semi")
+        before = read_keyed_table(session, totals_dir, before=number)
+        changes = _signed(batch, 1).unionAll(_signed(replaced, -1)).groupBy("Account_No").agg(
+            *[F.sum(c).cast(_RUNNING_TOTALS[c].dataType).alias(c) for c in _RUNNING_TOTALS.names[1:]])
+        touched = before.join(changes.select("Account_No"), "Account_No", "left_semi")
+        totals = changes.unionAll(touched).groupBy("Account_No").agg(
+            *[F.sum(c).cast(_RUNNING_TOTALS[c].dataType).alias(c) for c in _RUNNING_TOTALS.names[1:]])
+        merge_batch(session, totals_dir, totals, "Account_No", number)
+        merge_batch(session, kept_dir, batch, _TXN_KEY, number)
 
     writer = (winners.writeStream.outputMode("update").foreachBatch(upsert)
               .option("checkpointLocation", checkpoint_dir))
     return _trigger(writer, available_now).start()
 
 
+# Exact sums, and how many amounts are in them.
+_RUNNING_TOTALS = T.StructType([
+    T.StructField("Account_No", T.StringType()),
+    T.StructField("withdrawals", T.LongType()), T.StructField("withdrawn", T.DecimalType(38, 10)),
+    T.StructField("deposits", T.LongType()), T.StructField("deposited", T.DecimalType(38, 10)),
+])
+
+
+def _signed(rows: DataFrame, sign: int) -> DataFrame:
+    """What transactions add to their account's running totals, or take from them."""
+    def counted(amount: str) -> list[F.Column]:
+        held = F.col(amount).isNotNull()
+        return [F.when(held, sign).otherwise(0).cast("long"),
+                (F.coalesce(F.col(amount).cast(EXACT_MONEY), F.lit(0)) * sign).cast("decimal(38,10)")]
+
+    return rows.select("Account_No", *counted("WITHDRAWAL_AMT"), *counted("DEPOSIT_AMT")).toDF(*_RUNNING_TOTALS.names)
+
+
 def read_account_totals(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_keyed_table(spark, f"{table_dir.rstrip('/')}/totals", "Account_No", TOTALS_SCHEMA.names)
+    totals = read_keyed_table(spark, f"{table_dir.rstrip('/')}/totals")
+    return totals.select("Account_No", F.when(F.col("withdrawals") > 0, reported_money(F.col("withdrawn"))).alias("Total_Withdrawal"),
+                         F.when(F.col("deposits") > 0, reported_money(F.col("deposited"))).alias("Total_Deposit"))
 
 
 # -- daily totals ---------------------------------------------------------------------
@@ -174,7 +198,7 @@ def start_daily_totals(spark: SparkSession, landing_dir: str, table_dir: str,
 
 
 def read_daily_totals(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_keyed_table(spark, table_dir, "day", ["day", "lines", "withdrawals", "deposits"])
+    return read_keyed_table(spark, table_dir, ["day", "lines", "withdrawals", "deposits"])
 
 
 # -- late lines -----------------------------------------------------------------------

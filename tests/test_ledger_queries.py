@@ -24,7 +24,7 @@ CASES = [
     (Q.transactions_on_day, Q.LINES_ON_DAY_SQL),
     (Q.transactions_in_range, Q.LINES_IN_RANGE_SQL),
     (Q.busy_debit_groups, Q.BUSY_DEBIT_GROUPS_SQL),
-    (Q.debit_lines_by_sql, Q.DEBIT_LINES_SQL),
+    (Q.lines_of_type_by_sql, Q.DEBIT_LINES_SQL),
     (Q.cheque_lines_per_account_by_sql, Q.CHEQUE_LINES_PER_ACCOUNT_SQL),
     (Q.amount_bands, Q.AMOUNT_BANDS_SQL),
     (Q.null_flags, Q.NULL_FLAGS_SQL),

@@ -64,7 +64,7 @@ def test_declared_csv_read_turns_bad_cells_into_null(spark):
 
 
 def _table(spark, path):
-    return sorted(map(tuple, read_keyed_table(spark, path, "id", ["id", "v"]).collect()))
+    return sorted(map(tuple, read_keyed_table(spark, path, ["id", "v"]).collect()))
 
 
 def test_merge_is_idempotent_and_an_empty_batch_changes_nothing(spark):
@@ -74,26 +74,42 @@ def test_merge_is_idempotent_and_an_empty_batch_changes_nothing(spark):
     batch = spark.createDataFrame([(2, "B"), (4, None)], rows)
     expected = [(1, "a"), (2, "B"), (3, "c"), (4, None)]
     for _ in range(3):
-        merge_batch(spark, path, batch, "id", changes=2)
+        merge_batch(spark, path, batch, "id")
         assert _table(spark, path) == expected
-    merge_batch(spark, path, spark.createDataFrame([], rows), "id", changes=2)
+    merge_batch(spark, path, spark.createDataFrame([], rows), "id")
     assert _table(spark, path) == expected
-    merge_batch(spark, path, spark.createDataFrame([(4, "d"), (1, None)], rows), "id", changes=2)
+    merge_batch(spark, path, spark.createDataFrame([(4, "d"), (1, None)], rows), "id")
     assert _table(spark, path) == [(1, None), (2, "B"), (3, "c"), (4, "d")]
 
 
-def test_a_merge_stopped_while_writing_loses_no_row(spark):
+def test_a_merge_that_stops_or_repeats_changes_nothing(spark):
     path = os.path.join(_scratch("stopped"), "table")
     rows = "id long, v string"
-    create_keyed_table(spark.createDataFrame([(1, "a"), (2, "b")], rows), path, "id")
-    merge_batch(spark, path, spark.createDataFrame([(2, "B")], rows), "id", version=1, changes=1)
-    # as a stopped write leaves them: files, but no mark that they are complete
-    for kind in ("changes", "full"):
-        spark.createDataFrame([(1, "half")], rows).write.option(
-            "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/{kind}/table_version=2")
-    assert _table(spark, path) == [(1, "a"), (2, "B")]
-    merge_batch(spark, path, spark.createDataFrame([(1, "A")], rows), "id", version=2, changes=1)
-    assert _table(spark, path) == [(1, "A"), (2, "B")]
+    create_keyed_table(spark.createDataFrame([(1, "a"), (None, "b")], rows), path, "id")
+    for _ in range(2):
+        merge_batch(spark, path, spark.createDataFrame([(None, "B")], rows), "id", number=1)
+    # as a stopped merge leaves it: a folder that was never entered as finished
+    spark.createDataFrame([(1, "half")], rows).write.parquet(f"{path}/snapshot-2-stopped")
+    assert spark.read.parquet(f"{path}/finished").count() == 3
+    assert set(map(tuple, read_keyed_table(spark, path, ["id", "v"]).collect())) == {(1, "a"), (None, "B")}
+    merge_batch(spark, path, spark.createDataFrame([(1, "A")], rows), "id", number=2)
+    assert set(map(tuple, read_keyed_table(spark, path, ["id", "v"]).collect())) == {(1, "A"), (None, "B")}
+
+
+def test_account_totals_are_the_same_after_a_repeated_batch(spark):
+    base = _scratch("repeat")
+    columns = "Account_No string, DATE string, WITHDRAWAL_AMT double, DEPOSIT_AMT double, LINE_ID long"
+    # lines made up for the test
+    for rows in ([("A", "2024-01-01", 5.0, None, 7)], [("A", "2024-01-02", 3.0, None, 8), ("B", "2024-01-02", None, 1.0, 9)]):
+        spark.createDataFrame(rows, columns).coalesce(1).write.mode("append").parquet(f"{base}/in")
+        ST.start_account_totals(spark, f"{base}/in", f"{base}/table", f"{base}/state").awaitTermination()
+    expected = {("A", 8, None), ("B", None, 1)}
+    assert set(map(tuple, ST.read_account_totals(spark, f"{base}/table").collect())) == expected
+    # without the mark that its last batch is done, the stream runs that batch again
+    for name in ("1", ".1.crc"):
+        os.remove(f"{base}/state/commits/{name}")
+    ST.start_account_totals(spark, f"{base}/in", f"{base}/table", f"{base}/state").awaitTermination()
+    assert set(map(tuple, ST.read_account_totals(spark, f"{base}/table").collect())) == expected
 
 
 def test_account_totals_take_a_lower_line_that_arrives_late(spark):
@@ -169,3 +185,19 @@ def test_day_range_is_pushed_into_the_scan(spark, data_root):
 def test_comma_join_is_an_equi_join(spark, data_root):
     plan = _plan(S.pairs_by_comma_join(spark, _small(data_root)))
     assert "Cartesian" not in plan and "NestedLoop" not in plan
+
+
+def test_sinks_leave_nothing_of_earlier_output(spark, data_root):
+    base = _scratch("earlier")
+    for sink, kind in ((Q.curated_csv_sink, "csv"), (Q.curated_parquet_sink, "parquet")):
+        path = f"{base}/{kind}"
+        spark.range(50).select(F.col("id").cast("string").alias("earlier")).repartition(7).write.format(kind).save(path)
+        before = set(os.listdir(path))
+        assert_same_rows(sink(spark, _small(data_root), path), _small(data_root), ["bank_txn"], Q.CURATED_LEDGER_SQL)
+        assert not {name for name in before if name.startswith("part-")} & set(os.listdir(path))
+
+
+def test_type_is_a_bound_parameter(spark, data_root):
+    credits = Q.lines_of_type_by_sql(spark, _small(data_root), "CR")
+    assert_same_rows(credits, _small(data_root), ["bank_txn"], Q.CREDIT_LINES_SQL)
+    assert Q.lines_of_type_by_sql(spark, _small(data_root), "DR' OR 'a' = 'a").isEmpty()
