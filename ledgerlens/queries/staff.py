@@ -21,9 +21,10 @@ from ledgerlens.operators.joins import (
     integer_key,
     join_on_integer_text,
 )
+from ledgerlens.operators.near_names import near_names
 from ledgerlens.operators.ranking import with_rank
 from ledgerlens.operators.teams import totals_below
-from ledgerlens.sources.tables import departments, employees
+from ledgerlens.sources.tables import departments, employees, payroll
 
 # The department id an employee's text denotes, in DuckDB.
 _DEPT_KEY = """CASE WHEN regexp_full_match(trim(e.emp_dept_id, ' '), '[+-]?[0-9]+')
@@ -224,3 +225,14 @@ def team_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
         "superior_emp_id", F.nullif(F.col("superior_emp_id"), F.lit(-1)))
     return totals_below(staff, "emp_id", "superior_emp_id", "salary").toDF(
         "emp_id", "direct_reports", "team_size", "team_salary")
+
+
+NEAR_NAMES_SQL = """
+WITH p AS (SELECT employee_name, count(*) AS payroll_rows FROM payroll GROUP BY employee_name)
+SELECT emp_id, name, employee_name, CAST(levenshtein(lower(name), lower(employee_name)) AS INTEGER) AS distance, payroll_rows
+FROM employee JOIN p ON abs(length(name) - length(employee_name)) <= 4 AND levenshtein(lower(name), lower(employee_name)) <= 2"""
+
+
+def near_payroll_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payroll names that equal or nearly equal a name in the staff register."""
+    return near_names(employees(spark, data_dir).select("emp_id", "name"), payroll(spark, data_dir).select("employee_name"))

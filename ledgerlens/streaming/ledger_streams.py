@@ -11,6 +11,8 @@ progress (and any per-key state) in a checkpoint folder, and writes to a sink fo
 * :func:`start_account_totals` keeps the amounts of each key's lowest LINE_ID in the same
   way, and adds to the stored totals what a batch changed about them.
 * :func:`start_daily_totals` keeps running per-day totals, one row of state per day.
+* :func:`start_activity_bursts` adds up each account's days, which join into bursts of activity.
+* :func:`start_unmatched_deliveries` follows the ledger and the bank's deliveries as two streams.
 * :func:`start_late_line_report` reports lines whose day is behind the watermark (the
   latest day seen in earlier batches minus the allowed delay) when they arrive.
 
@@ -130,13 +132,7 @@ def start_account_totals(spark: SparkSession, landing_dir: str, table_dir: str,
         session, number = batch.sparkSession, batch_id + 1
         kept = read_keyed_table(session, kept_dir, before=number)
         replaced = kept.join(batch.select(_TXN_KEY), _TXN_KEY, "left_semi")
-        before = read_keyed_table(session, totals_dir, before=number)
-        changes = _signed(batch, 1).unionAll(_signed(replaced, -1)).groupBy("Account_No").agg(
-            *[F.sum(c).cast(_RUNNING_TOTALS[c].dataType).alias(c) for c in _RUNNING_TOTALS.names[1:]])
-        touched = before.join(changes.select("Account_No"), "Account_No", "left_semi")
-        totals = changes.unionAll(touched).groupBy("Account_No").agg(
-            *[F.sum(c).cast(_RUNNING_TOTALS[c].dataType).alias(c) for c in _RUNNING_TOTALS.names[1:]])
-        merge_batch(session, totals_dir, totals, "Account_No", number)
+        _add_to_table(totals_dir, _signed(batch, 1).unionAll(_signed(replaced, -1)), "Account_No", number)
         merge_batch(session, kept_dir, batch, _TXN_KEY, number)
 
     writer = (winners.writeStream.outputMode("update").foreachBatch(upsert)
@@ -152,6 +148,17 @@ _RUNNING_TOTALS = T.StructType([
 ])
 
 
+def _add_to_table(table_dir: str, changes: DataFrame, key: str, number: int) -> None:
+    """Add numbers to the rows of a keyed table; keys that it lacks get rows of their own."""
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(key).agg(*[F.sum(f.name).cast(f.dataType).alias(f.name) for f in changes.schema if f.name != key])
+
+    changes = summed(changes)
+    before = read_keyed_table(changes.sparkSession, table_dir, before=number)
+    touched = before.join(changes.select(key), key, "left_semi")
+    merge_batch(changes.sparkSession, table_dir, summed(changes.unionByName(touched)), key, number)
+
+
 def _signed(rows: DataFrame, sign: int) -> DataFrame:
     """What transactions add to their account's running totals, or take from them."""
     def counted(amount: str) -> list[F.Column]:
@@ -267,3 +274,79 @@ def read_late_line_report(spark: SparkSession, report_dir: str) -> DataFrame:
     return found.groupBy("Account_No", "day").agg(
         F.sum("late_lines").alias("late_lines"),
         F.max("max_days_behind").alias("max_days_behind"))
+
+
+# -- bursts of activity ----------------------------------------------------------------
+
+_ACCOUNT_DAY = "account_day"
+_DAY_SUMS = T.StructType([
+    T.StructField(_ACCOUNT_DAY, T.StructType([T.StructField("Account_No", T.StringType()), T.StructField("day", T.DateType())])),
+    T.StructField("lines", T.LongType()), T.StructField("withdrawn", T.DecimalType(38, 10)),
+    T.StructField("deposited", T.DecimalType(38, 10)),
+])
+
+
+def start_activity_bursts(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
+                          available_now: bool = True, files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> StreamingQuery:
+    """Keep what each account did on each of its days; read_activity_bursts joins these days into bursts.
+
+    The checkpoint remembers the lines seen, so copies count once. A late line only adds to its
+    day, and may so close the gap between two bursts.
+    """
+    lines = (read_landing(spark, landing_dir, files_per_batch).withColumn("day", parse_day("DATE")).where("day IS NOT NULL")
+             .select("LINE_ID", "Account_No", "day", "WITHDRAWAL_AMT", "DEPOSIT_AMT").dropDuplicates(["LINE_ID"]))
+    ensure_keyed_table(spark, table_dir, _DAY_SUMS, _ACCOUNT_DAY)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        money = [F.col(c).cast(EXACT_MONEY).cast("decimal(38,10)") for c in ("WITHDRAWAL_AMT", "DEPOSIT_AMT")]
+        changes = batch.select(F.struct("Account_No", "day"), F.lit(1).cast("long"), *money).toDF(*_DAY_SUMS.names)
+        _add_to_table(table_dir, changes, _ACCOUNT_DAY, batch_id + 1)
+
+    writer = lines.writeStream.outputMode("append").foreachBatch(add).option("checkpointLocation", checkpoint_dir)
+    return _trigger(writer, available_now).start()
+
+
+def read_activity_bursts(spark: SparkSession, table_dir: str, quiet_days: int = 3) -> DataFrame:
+    """Runs of active days, each at most ``quiet_days`` days after the one before, with their lines and totals."""
+    days = read_keyed_table(spark, table_dir).select(f"{_ACCOUNT_DAY}.*", "lines", "withdrawn", "deposited")
+    # Half a day more than the gap, so that it doesn't matter whether windows that touch are joined.
+    burst = F.session_window(F.col("day").cast("timestamp_ntz"), f"{quiet_days} days 12 hours")
+    return days.groupBy("Account_No", burst).agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count("*").cast("int").alias("active_days"),
+        F.sum("lines").alias("lines"), reported_money(F.sum("withdrawn")).alias("withdrawals"),
+        reported_money(F.sum("deposited")).alias("deposits")).drop("session_window")
+
+
+# -- deliveries that no line meets ------------------------------------------------------
+
+DELIVERY = ["FEED_ID", "LINE_ID", "Account_No", "ARRIVED_AT"]
+
+
+def start_unmatched_deliveries(spark: SparkSession, landing_dir: str, feed_dir: str, table_dir: str, checkpoint_dir: str,
+                               available_now: bool = True, files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> StreamingQuery:
+    """Bring two streams together, ledger lines and deliveries, and keep what is known about each LINE_ID.
+
+    Lines may arrive long before or after their delivery, so both sides wait in the checkpoint's
+    state, which holds the deliveries and distinct days of each LINE_ID.
+    """
+    day = parse_day("DATE")
+    lines = read_landing(spark, landing_dir, files_per_batch).where(day.isNotNull()).select("LINE_ID", day.alias("day"))
+    schema = spark.read.parquet(feed_dir).select(*DELIVERY).schema
+    feed = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(feed_dir)
+            .select("LINE_ID", F.struct("FEED_ID", "Account_No", "ARRIVED_AT").alias("delivery")))
+    known = (lines.unionByName(feed, allowMissingColumns=True).groupBy("LINE_ID")
+             .agg(F.collect_set("day").alias("days"), F.collect_set("delivery").alias("deliveries")))
+    ensure_keyed_table(spark, table_dir, known.schema, "LINE_ID")
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(batch.sparkSession, table_dir, batch, "LINE_ID", batch_id + 1)
+
+    writer = known.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint_dir)
+    return _trigger(writer, available_now).start()
+
+
+def read_unmatched_deliveries(spark: SparkSession, table_dir: str, days: int = 30) -> DataFrame:
+    """Deliveries without a ledger line of their LINE_ID whose day is the arrival date or up to ``days`` days before."""
+    rows = read_keyed_table(spark, table_dir).select("LINE_ID", "days", F.explode("deliveries").alias("d"))
+    behind = F.transform("days", lambda day: F.datediff(F.to_date("d.ARRIVED_AT"), day))
+    return rows.where(~F.exists(behind, lambda n: n.between(0, days))).select("d.FEED_ID", "LINE_ID", "d.Account_No", "d.ARRIVED_AT")

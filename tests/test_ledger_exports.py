@@ -93,6 +93,13 @@ def test_schema_audit_counts_cells(spark, tmp_path):
         ("d", "string", "string", 1, 0)]
 
 
+def test_a_number_before_a_line_break_is_text(spark, tmp_path):
+    write_csv(spark.createDataFrame([("12\n", "1.5\n")], "a string, b string"), str(tmp_path / "breaks"))
+    declared = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.DoubleType())])
+    assert [tuple(r) for r in schema_audit(spark, str(tmp_path / "breaks"), declared).collect()] == [
+        ("a", "int", "string", 0, 1), ("b", "double", "string", 0, 1)]
+
+
 def test_days_mixed_with_times_are_text(spark, tmp_path):
     write_csv(spark.createDataFrame([("2024-01-02", "2024-01-02"), ("2024-01-02 10:00:00", "2024-01-03")], "a string, b string"),
               str(tmp_path / "mixed"), single_file="coalesce")

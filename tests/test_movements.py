@@ -13,7 +13,9 @@ from ledgerlens.plans import account_reports as R
 from ledgerlens.plans import deliveries as D
 from ledgerlens.plans import monthly_statements as M
 from ledgerlens.queries import movements as Q
+from ledgerlens.queries import staff
 from ledgerlens.sources.tables import delivered_lines, statement_lines
+from ledgerlens.streaming import ledger_streams as S
 
 CASES = [
     (Q.internal_transfers, Q.INTERNAL_TRANSFERS_SQL),
@@ -87,3 +89,29 @@ def test_long_chains_and_separate_groups(spark):
     links = [(f"{k:04}", f"{k + 1:04}") for k in range(200)] + [("b", "c"), ("c", "a"), ("x", "x")]
     found = dict(map(tuple, connected_groups(spark.createDataFrame(links, "p string, q string"), "p", "q").collect()))
     assert found == {**{f"{k:04}": "0000" for k in range(201)}, "a": "a", "b": "a", "c": "a", "x": "x"}
+
+
+def test_streamed_bursts_and_unmatched_deliveries(spark, data_root, tmp_path):
+    """Lines reach the stream out of order, in files dealt by their id; the streams stop in between."""
+    data_dir = f"{data_root}/sf0.001"
+    for part in (1, 0):
+        statement_lines(spark, data_dir).where(F.col("LINE_ID") % 2 == part).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+        delivered_lines(spark, data_dir).where(F.col("FEED_ID") % 2 == part).coalesce(1).write.mode("append").parquet(f"{tmp_path}/feed")
+        S.start_activity_bursts(spark, f"{tmp_path}/in", f"{tmp_path}/days", f"{tmp_path}/days-state").awaitTermination()
+        S.start_unmatched_deliveries(spark, f"{tmp_path}/in", f"{tmp_path}/feed", f"{tmp_path}/known", f"{tmp_path}/known-state").awaitTermination()
+    tables = ["bank_txn", "statement_feed"]
+    assert_same_rows(S.read_activity_bursts(spark, f"{tmp_path}/days"), data_dir, tables, Q.ACTIVITY_BURSTS_SQL)
+    assert_same_rows(S.read_unmatched_deliveries(spark, f"{tmp_path}/known"), data_dir, tables, Q.UNMATCHED_DELIVERIES_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_near_names_match_their_sql(spark, data_root, folder):
+    assert_same_rows(staff.near_payroll_names(spark, f"{data_root}/{folder}"), f"{data_root}/{folder}", ["employee", "payroll"], staff.NEAR_NAMES_SQL)
+
+
+def test_short_and_swapped_names(spark):
+    ours = spark.createDataFrame([(1, ""), (2, "ab"), (3, "Anna"), (4, None)], "emp_id long, name string")
+    theirs = spark.createDataFrame([("ba",), ("nana",), ("Annabel",), ("ANNE",), ("ANNE",), ("",), (None,)], "employee_name string")
+    found = {tuple(r) for r in staff.near_names(ours, theirs).collect()}
+    assert found == {(1, "", "", 0, 1), (1, "", "ba", 2, 1), (2, "ab", "ba", 2, 1), (2, "ab", "", 2, 1),
+                     (3, "Anna", "ANNE", 1, 2), (3, "Anna", "nana", 2, 1)}
