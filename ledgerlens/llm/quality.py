@@ -142,15 +142,19 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     sums = [F.array(*[F.sum(F.when(~F.col("base_failed"), F.col(c)[k])).cast("double") for k in range(n)])
             .alias(f"_{c}") for c, n in sizes.items()]
     common = F.col("common").cast("array<double>")
-    judged = features.join(features.groupBy("_lang").agg(*sums), "_lang", "left").select(
+    # What is joined by language is stored first: one row each, so Spark knows its size, and can
+    # broadcast it or split the texts of a language that holds most of them.
+    references = stored(features.groupBy("_lang").agg(*sums), "language-references")
+    judged = features.join(references, "_lang", "left").select(
         id_col, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         distance(F.col("classes").cast("array<double>"), F.col("_classes")).alias("class_distance"),
         distance(common, F.col("_common")).alias("word_distance"), "_lang",
         scarcity(common, F.col("_common"), F.col("n_words")).alias("_scarcity"),
         (_common_share(common) < _common_share(F.col("_common")) / 2).alias("_few"))
     judged = stored(judged.withColumn("_scaled", F.col("word_distance") * F.sqrt("n_words")), "quality-distances")
-    quartiles = judged.filter(~F.col("base_failed")).groupBy("_lang").agg(*[
-        F.percentile_approx(c, [0.25, 0.5]).alias(f"{c}_quartiles") for c in ("class_distance", "_scaled", "_scarcity")])
+    quartiles = stored(judged.filter(~F.col("base_failed")).groupBy("_lang").agg(*[
+        F.percentile_approx(c, [0.25, 0.5]).alias(f"{c}_quartiles") for c in ("class_distance", "_scaled", "_scarcity")]),
+        "language-quartiles")
 
     def above(column: str, spreads: int, least_spread: float = 0.0) -> Column:
         """Whether the value lies more than so many spreads above its language's median."""

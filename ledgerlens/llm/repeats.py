@@ -153,12 +153,14 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     prepare_workers(docs.sparkSession)
     docs = _tagged(docs, id_col, text_col).filter("id IS NOT NULL")
     known = stored(_with_prefixes(docs, window), "suffix-prefixes")
-    copies = known.groupBy("tag", "tag2").agg(F.min("id").alias("first"))
+    # What is joined to a column with hot values is stored first, so Spark can split their rows over tasks.
+    copies = stored(known.groupBy("tag", "tag2").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+                    .filter("first < last").drop("last"), "shared-texts")
     copies = (known.join(copies, ["tag", "tag2"]).filter("id > first AND size(prefixes) > 0")
               .select("id", "tag").distinct())
     prefixes = known.select("id", "tag", F.explode("prefixes").alias("prefix"))
-    shared = (prefixes.groupBy("prefix").agg(F.min("id").alias("lo"), F.max("id").alias("hi"), F.count("*").alias("n"))
-              .filter("lo < hi").select("prefix", (F.col("n") > GROUP_FRAGMENTS).alias("large")))
+    shared = stored(prefixes.groupBy("prefix").agg(F.min("id").alias("lo"), F.max("id").alias("hi"), F.count("*").alias("n"))
+                    .filter("lo < hi").select("prefix", (F.col("n") > GROUP_FRAGMENTS).alias("large")), "shared-prefixes")
     wanted = (prefixes.join(shared, "prefix").groupBy("id", "tag")
               .agg(F.collect_list(F.when(~F.col("large"), F.col("prefix"))).alias("small"),
                    F.collect_list(F.when(F.col("large"), F.col("prefix"))).alias("large"))
@@ -166,8 +168,8 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     suffixes = stored(_suffixes(docs.select("id", "tag", "text").join(wanted, ["id", "tag"]), window), "suffixes")
 
     whole = suffixes.filter("whole IS NOT NULL").select("id", "tag", "start", "prefix", "whole")
-    nodes = (whole.groupBy("prefix", "whole").agg(F.min("id").alias("lo"), F.max("id").alias("hi"))
-             .filter("lo < hi").drop("hi"))
+    nodes = stored(whole.groupBy("prefix", "whole").agg(F.min("id").alias("lo"), F.max("id").alias("hi"))
+                   .filter("lo < hi").drop("hi"), "shared-windows")
     found = (whole.join(nodes, ["prefix", "whole"]).filter("id > lo")
              .select("id", "tag", "start", (F.col("start") + window).alias("end")))
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.workers import prepare_workers
+from ledgerlens.llm.workers import prepare_workers, stored
 
 PIECE = 1 << 16
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -69,8 +69,9 @@ def write_warc(pages: DataFrame, path: str, id_col: str = "page_id", url_col: st
     html = F.coalesce(F.col(html_col), F.lit(""))
     pages = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).cast("string").alias("url"),
                          html.alias("html"), F.sha1(html).alias("digest"))
-    shared = (pages.filter(F.octet_length("html") >= min_revisit_bytes).groupBy("digest")
-              .agg(F.max("id").alias("original"), F.count("*").alias("n")).filter("n > 1").drop("n"))
+    # Stored, so that Spark can split the pages that share one payload over many tasks.
+    shared = stored(pages.filter(F.octet_length("html") >= min_revisit_bytes).groupBy("digest")
+                    .agg(F.max("id").alias("original"), F.count("*").alias("n")).filter("n > 1").drop("n"), "shared-payloads")
     marked = pages.join(shared, "digest", "left").withColumn(
         "revisit", F.coalesce(F.col("original") != F.coalesce("id", F.col("original") - 1), F.lit(False)))
 
