@@ -1,14 +1,18 @@
 """Passages that repeat across documents, found with prefix-partitioned suffix trees.
 
-A suffix starts at every word; only its first ``window`` words matter. Suffixes are dealt
-into groups by a prefix of their own words. For most groups the prefix is the run of words
-with the smallest fingerprint in the window, so neighbouring suffixes travel as one
-fragment of text, and one task builds the tree of many whole groups at a time. Where such
-a group is too large for a task, the prefix is lengthened to the whole window: each of
-these groups is a single node, which is folded to its smallest id before any shuffle.
-
-Nodes as deep as the window that suffixes of several documents reach are repeats. Suffixes
-that start side by side in such nodes join into maximal repeats.
+A suffix starts at a word and matters as far as its text may be shared. Two passages that
+agree can be extended to the left until the words before them differ, so it is enough to
+put suffixes into trees that start where the words before a run of words vary (or a text
+starts). Each reaches as far as the windows that start before the next such place.
+
+Suffixes are grouped by their leading words. A prefix is lengthened until its group fits in
+a task, which sorts the suffixes, takes the words that neighbours have in common as the
+depths of the tree's nodes, and reads from them the longest repeat of an earlier document.
+If a prefix as long as a window still has too many suffixes, each of its windows is one
+node, which is folded to its smallest id before any shuffle.
+
+Before all this, texts that share no sampled run of words with another document are left
+out: every window has one such run, the one with the smallest fingerprint.
 """
 
 from __future__ import annotations
@@ -23,9 +27,13 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.words import Words, inside, slices, whole_groups, window_hashes, words_of
 from ledgerlens.llm.workers import prepare_workers, stored
 
-PREFIX_WORDS = 10
-#: Fragments of one group that a task holds at once; larger groups take longer prefixes.
-GROUP_FRAGMENTS = 5000
+RUN_WORDS = 10
+#: Leading words that suffixes are grouped by; the next length is for groups over GROUP_WORDS.
+PREFIX_WORDS = (10, 20, 40)
+#: Words of one group that a task holds at once.
+GROUP_WORDS = 1 << 19
+#: Words of suffixes that are handed to Spark at once.
+OUTPUT_WORDS = 1 << 18
 
 
 def sliding_least(x: np.ndarray, width: int) -> np.ndarray:
@@ -37,104 +45,177 @@ def sliding_least(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(x[:len(x) - (width - step)], x[width - step:])
 
 
-def suffix_prefixes(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts of all suffixes that hold a whole window, and the fingerprint of their group's prefix."""
-    size = min(PREFIX_WORDS, window)
+def sampled_runs(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts of all windows, and the smallest fingerprint of a run of words in each."""
+    size = min(RUN_WORDS, window)
     starts = np.flatnonzero(inside(words.first, window))
     if not len(starts):
         return starts, np.zeros(0, np.uint64)
     return starts, sliding_least(window_hashes(words.hashes, size), window - size + 1)[starts]
 
 
-def runs(starts: np.ndarray, prefixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First and last index of neighbouring suffixes with one prefix."""
-    new = np.flatnonzero((np.diff(starts) != 1) | (np.diff(prefixes) != 0)) + 1
-    return np.concatenate([[0], new]), np.concatenate([new, [len(starts)]]) - 1
+def stored_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprints of words kept in a binary column, and the bounds of each row's words."""
+    _, offsets, data = column.buffers()
+    bounds = np.frombuffer(offsets, np.int32)[column.offset:column.offset + len(column) + 1].astype(np.int64) // 8
+    words = np.frombuffer(data, np.uint64, bounds[-1]) if data else np.zeros(0, np.uint64)
+    return words[bounds[0]:], bounds - bounds[0]
 
 
-def deep_nodes(words: np.ndarray, depth: int) -> np.ndarray:
-    """Number of the tree node at ``depth`` that the suffix at each word reaches.
+def common_words(words: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Number of leading words that each suffix has in common with the next one."""
+    size = np.diff(first)
+    size = np.minimum(size[:-1], size[1:])
+    if not len(size):
+        return size
+    begin = np.cumsum(size) - size
+    step = np.arange(size.sum()) - np.repeat(begin, size)
+    same = words[np.repeat(first[:-2], size) + step] == words[np.repeat(first[1:-1], size) + step]
+    return np.minimum(np.minimum.reduceat(np.where(same, len(words), step), begin), size)
 
-    Nodes are numbered level by level at doubling depths: two suffixes share a node if they
-    share the one half as deep and the text after it leads on to the same one.
+
+def depths_below(ids: list[int], common: list[int], window: int) -> list[int]:
+    """Depth of the deepest node that each sorted suffix shares with one before it of a smaller id.
+
+    ``common`` holds the words in common with the suffix before. Nodes above ``window`` words count as 0.
     """
-    nodes = np.unique(words, return_inverse=True)[1]
-    at = 1
-    while at < depth:
-        step = min(at, depth - at)
-        nodes = np.unique(nodes[:len(nodes) - step] * (nodes.max() + 1) + nodes[step:], return_inverse=True)[1]
-        at += step
-    return nodes
+    found = []
+    path: list[tuple[int, int]] = []  # smallest id and depth of open nodes; both grow towards the leaves
+    for own, depth in zip(ids, common, strict=True):
+        if depth < window:
+            path.clear()
+        least = None
+        while path and path[-1][1] > depth:
+            least = path.pop()[0]
+        if least is not None and not (path and path[-1][1] == depth):
+            path.append((least, depth))
+        while path and path[-1][0] >= own:
+            path.pop()
+        found.append(path[-1][1] if path else 0)
+        path.append((own, 1 << 62))
+    return found
 
 
 def tree_repeats(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    """Maximal repeats in the fragments of whole groups that start in a document with a smaller id."""
-    data = batch["words"].buffers()[2]
-    offsets = np.frombuffer(batch["words"].buffers()[1], np.int32)[batch["words"].offset:][:len(batch) + 1] // 8
-    words = np.frombuffer(data, np.uint64, offsets[-1])[offsets[0]:]
-    first = offsets.astype(np.int64) - offsets[0]
-    count = np.diff(first) - window + 1
-    fragment = np.repeat(np.arange(len(batch)), count)
-    step = np.arange(len(fragment)) - np.repeat(np.cumsum(count) - count, count)
-    node = deep_nodes(words, window)[first[fragment] + step]
-    ids = batch["id"].to_numpy()[fragment]
-    least = np.full(node.max() + 1, np.iinfo(np.int64).max)
-    np.minimum.at(least, node, ids)
-    hit = np.flatnonzero(ids > least[node])
-    if not len(hit):
-        return batch.select(["id", "tag", "start"]).append_column("end", batch["start"]).slice(0, 0)
-    lo, hi = runs(hit, fragment[hit])
-    lo, hi = hit[lo], hit[hi]
-    rows = batch.select(["id", "tag", "start"]).take(pa.array(fragment[lo]))
-    begin = rows["start"].to_numpy() + step[lo]
-    return pa.RecordBatch.from_arrays(
-        [rows["id"], rows["tag"], pa.array(begin), pa.array(begin + step[hi] - step[lo] + window)],
-        ["id", "tag", "start", "end"])
-
-
-def _with_prefixes(docs: DataFrame, window: int) -> DataFrame:
+    """Longest repeat of a document with a smaller id at each suffix, for sorted suffixes of whole groups."""
+    common = common_words(*stored_words(batch["words"])).tolist()
+    ids = batch["id"].to_pylist()
+    before = depths_below(ids, [0, *common], window)
+    after = depths_below(ids[::-1], [0, *common[::-1]], window)[::-1]
+    depth = np.maximum(before, after)
+    hit = np.flatnonzero(depth)
+    rows = batch.select(["id", "tag", "start"]).take(pa.array(hit))
+    return rows.append_column("end", pa.array(rows["start"].to_numpy() + depth[hit]))
+
+
+def _with_runs(docs: DataFrame, window: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words = words_of(batch["text"])
-            starts, prefixes = suffix_prefixes(words, window)
-            own = runs(starts, prefixes)[0] if len(starts) else starts
-            bounds = np.searchsorted(starts[own], words.first).astype(np.int32)
-            found = pa.ListArray.from_arrays(pa.array(bounds), pa.array(prefixes[own].view(np.int64)))
+            starts, sample = sampled_runs(words, window)
+            new = np.flatnonzero(np.concatenate([[True], (np.diff(starts) != 1) | (np.diff(sample) != 0)])[:len(starts)])
+            bounds = np.searchsorted(starts[new], words.first).astype(np.int32)
+            found = pa.ListArray.from_arrays(pa.array(bounds), pa.array(sample[new].view(np.int64)))
             yield pa.RecordBatch.from_arrays([batch[c] for c in ("id", "tag", "tag2")] + [found],
-                                             ["id", "tag", "tag2", "prefixes"])
-
-    return docs.mapInArrow(run, "id long, tag long, tag2 long, prefixes array<long>")
+                                             ["id", "tag", "tag2", "runs"])
 
+    return docs.mapInArrow(run, "id long, tag long, tag2 long, runs array<long>")
 
-def _suffixes(docs: DataFrame, window: int) -> DataFrame:
-    """Fragments for groups in ``small``; for those in ``large``, each suffix with its whole window as prefix."""
-    def chosen(column: pa.Array, prefixes: np.ndarray) -> np.ndarray:
-        return np.isin(prefixes.view(np.int64), column.flatten().to_numpy(zero_copy_only=False))
 
+def _stretches(docs: DataFrame, window: int) -> DataFrame:
+    """Parts of the texts whose windows have their sampled run in ``shared``, with the word before each."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1 << 21):
             words = words_of(batch["text"])
-            starts, prefixes = suffix_prefixes(words, window)
+            starts, sample = sampled_runs(words, window)
+            starts = starts[np.isin(sample.view(np.int64), batch["shared"].flatten().to_numpy(zero_copy_only=False))]
             if not len(starts):
                 continue
-            large = chosen(batch["large"], prefixes)
-            at = starts[large]
-            whole = window_hashes(words.hashes, window)[at].view(np.int64)
-            some = np.flatnonzero(chosen(batch["small"], prefixes) & ~large)
-            lo, hi = runs(starts[some], prefixes[some]) if len(some) else (some, some)
-            lo, hi = starts[some[lo]], starts[some[hi]] + window
-            text = [words.hashes[a:b].tobytes() for a, b in zip(lo, hi, strict=True)]
-            begin = np.concatenate([at, lo])
-            owner = np.searchsorted(words.first, begin, "right") - 1
+            new = np.flatnonzero(np.diff(starts) != 1) + 1
+            lo, hi = starts[np.concatenate([[0], new])], starts[np.concatenate([new, [len(starts)]]) - 1] + window
+            owner = np.searchsorted(words.first, lo, "right") - 1
+            begin = lo - words.first[owner]
             rows = batch.select(["id", "tag"]).take(pa.array(owner))
-            prefix = np.concatenate([prefixes[large], prefixes[some][np.searchsorted(starts[some], lo)]]).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [rows["id"], rows["tag"], pa.array(begin - words.first[owner]), pa.array(prefix),
-                 pa.array([*whole.tolist(), *[None] * len(lo)], pa.int64()),
-                 pa.array([*[None] * len(at), *text], pa.binary())],
-                ["id", "tag", "start", "prefix", "whole", "words"])
+                [rows["id"], rows["tag"], pa.array(begin), pa.array(words.hashes[lo - 1].view(np.int64), mask=begin == 0),
+                 pa.array([words.hashes[a:b].tobytes() for a, b in zip(lo, hi, strict=True)], pa.binary())],
+                ["id", "tag", "start", "left", "words"])
+
+    return docs.mapInArrow(run, "id long, tag long, start long, left long, words binary")
+
+
+def _places(stretches: DataFrame, window: int) -> DataFrame:
+    """Every word at which a window of a stretch starts: the run of words there and the word before it."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, first = stored_words(batch["words"])
+            if not len(words):
+                continue
+            count = np.diff(first) - window + 1
+            row = np.repeat(np.arange(len(batch)), count)
+            at = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+            place = first[row] + at
+            left = words[place - 1].view(np.int64)
+            left[at == 0] = batch["left"].fill_null(0).to_numpy()
+            opens = np.zeros(len(row), bool)
+            opens[at == 0] = batch["left"].is_null().to_numpy(zero_copy_only=False)
+            rows = batch.select(["id", "tag", "start"]).take(pa.array(row))
+            yield pa.RecordBatch.from_arrays(
+                [*rows.columns, pa.array(at), pa.array(left, mask=opens),
+                 pa.array(window_hashes(words, min(RUN_WORDS, window))[place].view(np.int64))],
+                ["id", "tag", "start", "at", "left", "run"])
+
+    return stretches.mapInArrow(run, "id long, tag long, start long, at long, left long, run long")
 
-    return docs.mapInArrow(run, "id long, tag long, start long, prefix long, whole long, words binary")
+
+def _suffixes(stretches: DataFrame, window: int) -> DataFrame:
+    """The suffixes that start at ``cuts`` of each stretch, with fingerprints of their leading words."""
+    sizes = [min(size, window) for size in PREFIX_WORDS]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, first = stored_words(batch["words"])
+            if not len(words):
+                continue
+            row = np.repeat(np.arange(len(batch)), batch["cuts"].value_lengths().to_numpy())
+            at = batch["cuts"].flatten().to_numpy()
+            lo = first[row] + at
+            last = first[row + 1] - window + 1
+            hi = np.minimum(np.append(lo[1:], len(words)), last) + window - 1
+            prefixes = np.stack([window_hashes(words, size)[lo] for size in sizes], 1).view(np.int64)
+            total = np.cumsum(hi - lo)
+            begin = 0
+            while begin < len(lo):
+                end = max(begin + 1, int(np.searchsorted(total, total[begin] + OUTPUT_WORDS)))
+                rows = batch.select(["id", "tag", "start"]).take(pa.array(row[begin:end]))
+                bounds = np.arange(end - begin + 1, dtype=np.int32) * len(sizes)
+                yield pa.RecordBatch.from_arrays(
+                    [rows["id"], rows["tag"], pa.array(rows["start"].to_numpy() + at[begin:end]),
+                     pa.ListArray.from_arrays(pa.array(bounds), pa.array(prefixes[begin:end].ravel())),
+                     pa.array([words[a:b].tobytes() for a, b in zip(lo[begin:end], hi[begin:end], strict=True)], pa.binary())],
+                    ["id", "tag", "start", "prefixes", "words"])
+                begin = end
+
+    return stretches.mapInArrow(run, "id long, tag long, start long, prefixes array<long>, words binary")
+
+
+def _windows(suffixes: DataFrame, window: int) -> DataFrame:
+    """Every window of the suffixes, as two fingerprints."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, first = stored_words(batch["words"])
+            if not len(words):
+                continue
+            count = np.diff(first) - window + 1
+            row = np.repeat(np.arange(len(batch)), count)
+            at = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+            rows = batch.select(["id", "tag", "start"]).take(pa.array(row))
+            node, head = (window_hashes(words, size)[first[row] + at].view(np.int64) for size in (window, (window + 1) // 2))
+            yield pa.RecordBatch.from_arrays(
+                [rows["id"], rows["tag"], pa.array(rows["start"].to_numpy() + at), pa.array(node), pa.array(head)],
+                ["id", "tag", "start", "node", "head"])
+
+    return suffixes.mapInArrow(run, "id long, tag long, start long, node long, head long")
 
 
 def _tagged(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -152,33 +233,49 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     prepare_workers(docs.sparkSession)
     docs = _tagged(docs, id_col, text_col).filter("id IS NOT NULL")
-    known = stored(_with_prefixes(docs, window), "suffix-prefixes")
+    known = stored(_with_runs(docs, window), "sampled-runs")
     # What is joined to a column with hot values is stored first, so Spark can split their rows over tasks.
     copies = stored(known.groupBy("tag", "tag2").agg(F.min("id").alias("first"), F.max("id").alias("last"))
                     .filter("first < last").drop("last"), "shared-texts")
-    copies = (known.join(copies, ["tag", "tag2"]).filter("id > first AND size(prefixes) > 0")
+    copies = (known.join(copies, ["tag", "tag2"]).filter("id > first AND size(runs) > 0")
               .select("id", "tag").distinct())
-    prefixes = known.select("id", "tag", F.explode("prefixes").alias("prefix"))
-    shared = stored(prefixes.groupBy("prefix").agg(F.min("id").alias("lo"), F.max("id").alias("hi"), F.count("*").alias("n"))
-                    .filter("lo < hi").select("prefix", (F.col("n") > GROUP_FRAGMENTS).alias("large")), "shared-prefixes")
-    wanted = (prefixes.join(shared, "prefix").groupBy("id", "tag")
-              .agg(F.collect_list(F.when(~F.col("large"), F.col("prefix"))).alias("small"),
-                   F.collect_list(F.when(F.col("large"), F.col("prefix"))).alias("large"))
+    runs = known.select("id", "tag", F.explode("runs").alias("run"))
+    shared = stored(runs.groupBy("run").agg(F.min("id").alias("lo"), F.max("id").alias("hi"))
+                    .filter("lo < hi").select("run"), "shared-runs")
+    wanted = (runs.join(shared, "run").groupBy("id", "tag").agg(F.collect_list("run").alias("shared"))
               .join(copies, ["id", "tag"], "left_anti"))
-    suffixes = stored(_suffixes(docs.select("id", "tag", "text").join(wanted, ["id", "tag"]), window), "suffixes")
-
-    whole = suffixes.filter("whole IS NOT NULL").select("id", "tag", "start", "prefix", "whole")
-    nodes = stored(whole.groupBy("prefix", "whole").agg(F.min("id").alias("lo"), F.max("id").alias("hi"))
+    stretches = stored(_stretches(docs.select("id", "tag", "text").join(wanted, ["id", "tag"]), window), "shared-stretches")
+
+    places = _places(stretches, window)
+    branching = stored(places.groupBy("run").agg(
+        F.min("id").alias("lo"), F.max("id").alias("hi"), F.min("left").alias("a"), F.max("left").alias("b"),
+        F.bool_or(F.col("left").isNull()).alias("opens")).filter("lo < hi AND (opens OR a < b)").select("run"), "branching-runs")
+    cuts = (places.join(branching, "run").groupBy("id", "tag", "start")
+            .agg(F.sort_array(F.collect_set("at")).alias("cuts")))
+    suffixes = _suffixes(stored(stretches.join(cuts, ["id", "tag", "start"]), "cut-stretches")
+                         .select("id", "tag", "start", "words", "cuts"), window)
+
+    crowded = stored(suffixes.select(F.explode("prefixes").alias("prefix"), (F.octet_length("words") / 8).alias("n"))
+                     .groupBy("prefix").agg(F.sum("n").alias("n")).filter(F.col("n") > GROUP_WORDS).select("prefix"),
+                     "crowded-prefixes")
+    fitting = []
+    for k in range(len(PREFIX_WORDS)):
+        own = F.get("prefixes", F.lit(k))
+        suffixes = suffixes.join(crowded.select(F.col("prefix").alias(f"crowded{k}")), own == F.col(f"crowded{k}"), "left")
+        fitting.append(F.when(F.col(f"crowded{k}").isNull(), own))
+    suffixes = suffixes.select("id", "tag", "start", F.coalesce(*fitting).alias("prefix"), "words")
+
+    windows = stored(_windows(suffixes.filter("prefix IS NULL"), window), "crowded-windows")
+    nodes = stored(windows.groupBy("node", "head").agg(F.min("id").alias("lo"), F.max("id").alias("hi"))
                    .filter("lo < hi").drop("hi"), "shared-windows")
-    found = (whole.join(nodes, ["prefix", "whole"]).filter("id > lo")
+    found = (windows.join(nodes, ["node", "head"]).filter("id > lo")
              .select("id", "tag", "start", (F.col("start") + window).alias("end")))
 
     def trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "prefix"):
             yield tree_repeats(batch, window)
 
-    fragments = suffixes.filter("words IS NOT NULL").select("id", "tag", "start", "prefix", "words")
-    found = found.unionAll(fragments.repartition("prefix").sortWithinPartitions("prefix")
+    found = found.unionAll(suffixes.filter("prefix IS NOT NULL").repartition("prefix").sortWithinPartitions("prefix", "words")
                            .mapInArrow(trees, "id long, tag long, start long, end long"))
     return (found.groupBy("id", "tag").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
             .withColumn("copy", F.lit(False))
