@@ -2,8 +2,9 @@
 
 Each record is one gzip member. Spark's own file writer stores the members, so archives
 can lie in any store that Spark reaches and a lost executor leaves no half-written file.
-The reader goes through an archive once, inflating piece by piece, frames each record by
-its Content-Length and verifies its digests.
+Archives are cut by bytes, so that a task can hold one. The reader goes through an archive
+once, inflating piece by piece, frames each record by its Content-Length and verifies its
+digests.
 """
 
 from __future__ import annotations
@@ -25,9 +26,10 @@ from ledgerlens.llm.workers import prepare_workers, stored
 PIECE = 1 << 16
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_ID = "urn:page:"
-#: The writer ends every value with this byte, which is also the last byte of a gzip member
-#: of less than 16 MiB; members are handed over without it.
-END = b"\0"
+#: A gzip member ends with the highest byte of its record's size, in units of this many bytes.
+SIZE_UNIT = 1 << 24
+#: Bytes that a record has besides its page and address, at most.
+HEAD_BYTES = 4096
 
 
 def base32_sha1(data: bytes) -> str:
@@ -56,14 +58,14 @@ def _text(page_id: int | None) -> str:
 
 
 def write_warc(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
-               min_revisit_bytes: int = 0, pages_per_archive: int = 5000, date: str = "1970-01-01T00:00:00Z",
+               min_revisit_bytes: int = 0, archive_bytes: int = 32 << 20, date: str = "1970-01-01T00:00:00Z",
                level: int = 6) -> None:
     """Write one record for each page; ``path`` becomes a folder of archives.
 
     Among pages with equal payloads of at least ``min_revisit_bytes`` bytes the one with the
     largest id is the response and the others revisit it. Rows that repeat this id with the
     same payload are responses as well; rows without an id revisit one with an id. A null
-    page has an empty payload.
+    page has an empty payload. An archive ends with the record that takes it to ``archive_bytes``.
     """
     prepare_workers(pages.sparkSession)
     html = F.coalesce(F.col(html_col), F.lit(""))
@@ -75,21 +77,35 @@ def write_warc(pages: DataFrame, path: str, id_col: str = "page_id", url_col: st
     marked = pages.join(shared, "digest", "left").withColumn(
         "revisit", F.coalesce(F.col("original") != F.coalesce("id", F.col("original") - 1), F.lit(False)))
 
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    marked = marked.select("id", "url", "html", "original", "revisit")
+    bound = F.octet_length("html") + 3 * F.coalesce(F.octet_length("url"), F.lit(0)) + HEAD_BYTES
+    _write_members(marked.filter(bound < SIZE_UNIT), path, 0, archive_bytes, date, level, "overwrite")
+    # Spark ends each value with one fixed text, for which the last byte of the members serves. Larger
+    # records have other last bytes, so they are written by size; there are at most 127 sizes.
+    large = marked.filter(bound >= SIZE_UNIT)
+    size = F.arrow_udf(lambda rows: pa.array([len(_record(r.as_py(), date)) // SIZE_UNIT for r in rows], pa.int32()), "int")
+    large = stored(large.withColumn("size", size(F.struct(*large.columns))), "large-pages")
+    for row in large.select("size").distinct().collect():
+        _write_members(large.filter(F.col("size") == row["size"]).drop("size"), path, row["size"], archive_bytes, date, level, "append")
+
+
+def _write_members(pages: DataFrame, path: str, last: int, archive_bytes: int, date: str, level: int, mode: str) -> None:
+    """Write pages whose gzip members all end with the byte ``last``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        written = 0
         for batch in batches:
-            yield pa.array([_member(r.as_py(), date, level) for r in batch], pa.binary())
+            for k in range(len(batch)):
+                member = gzip.compress(_record(batch.slice(k, 1).to_pylist()[0], date), level, mtime=0)
+                yield pa.RecordBatch.from_arrays([pa.array([written // archive_bytes]), pa.array([member[:-1]], pa.binary())],
+                                                 ["archive", "member"])
+                written += len(member)
 
-    member = F.arrow_udf(run, "binary")(F.struct("id", "url", "html", "original", "revisit"))
-    (marked.select(member.cast("string").alias("value")).write.mode("overwrite")
-     .option("lineSep", END.decode()).option("maxRecordsPerFile", pages_per_archive).text(path))
+    (pages.mapInArrow(run, "archive long, member binary").select("archive", F.col("member").cast("string").alias("value"))
+     .write.mode(mode).partitionBy("archive").option("lineSep", chr(last)).text(path))
 
 
-def _member(page: dict, date: str, level: int) -> bytes:
-    record = record_bytes(page["id"], page["url"], page["html"].encode(), page["original"], page["revisit"], date)
-    member = gzip.compress(record, level, mtime=0)
-    if not member.endswith(END):
-        member += gzip.compress(b"", mtime=0)
-    return member[:-1]
+def _record(page: dict, date: str) -> bytes:
+    return record_bytes(page["id"], page["url"], (page["html"] or "").encode(), page["original"], page["revisit"], date)
 
 
 class Record(NamedTuple):
@@ -146,7 +162,7 @@ def _fields(lines: list[str]) -> dict[str, str]:
     return {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines)}
 
 
-def read_records(archive: bytes) -> Iterator[Record]:
+def read_records(archive: bytes | pa.Buffer) -> Iterator[Record]:
     """All records of one archive, in order; a damaged archive raises ValueError."""
     view, at = memoryview(archive), 0
     while at < len(view):
@@ -192,7 +208,7 @@ def read_warc(spark: SparkSession, path: str, with_payload: bool = True) -> Data
         for batch in batches:
             for archive in batch["content"]:
                 rows, size = [], 0
-                for r in read_records(archive.as_py()):
+                for r in read_records(archive.as_buffer()):
                     rows.append({"page_id": page(r.fields["warc-record-id"]), "url": r.fields.get("warc-target-uri"),
                                  "record_type": r.fields["warc-type"], "payload_bytes": r.payload_bytes,
                                  "payload_digest": r.payload_digest, "refers_to": page(r.fields.get("warc-refers-to")),
