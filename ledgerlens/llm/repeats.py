@@ -8,8 +8,9 @@ starts). Each reaches as far as the windows that start before the next such plac
 Suffixes are grouped by their leading words. A prefix is lengthened until its group fits in
 a task, which sorts the suffixes, takes the words that neighbours have in common as the
 depths of the tree's nodes, and reads from them the longest repeat of an earlier document.
-If a prefix as long as a window still has too many suffixes, each of its windows is one
-node, which is folded to its smallest id before any shuffle.
+If a prefix as long as a window still has too many suffixes, they are mostly copies. Such a
+group is split over tasks, and each part also gets the group's different suffixes with the
+smallest id of each, which stand for all earlier documents.
 
 Before all this, texts that share no sampled run of words with another document are left
 out: every window has one such run, the one with the smallest fingerprint.
@@ -28,9 +29,10 @@ from ledgerlens.llm.words import Words, inside, slices, whole_groups, window_has
 from ledgerlens.llm.workers import prepare_workers, stored
 
 RUN_WORDS = 10
-#: Leading words that suffixes are grouped by; the next length is for groups over GROUP_WORDS.
+#: Leading words that suffixes are grouped by; the next length is for groups over GROUP_WORDS, and
+#: the last one is a whole window.
 PREFIX_WORDS = (10, 20, 40)
-#: Words of one group that a task holds at once.
+#: Words of one group that a task holds at once; larger groups are split into parts of about this size.
 GROUP_WORDS = 1 << 19
 #: Words of suffixes that are handed to Spark at once.
 OUTPUT_WORDS = 1 << 18
@@ -97,13 +99,16 @@ def depths_below(ids: list[int], common: list[int], window: int) -> list[int]:
 
 
 def tree_repeats(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    """Longest repeat of a document with a smaller id at each suffix, for sorted suffixes of whole groups."""
+    """Longest repeat of a document with a smaller id at each suffix, for sorted suffixes of whole groups.
+
+    Suffixes without a start stand for other documents and get no repeats.
+    """
     common = common_words(*stored_words(batch["words"])).tolist()
     ids = batch["id"].to_pylist()
     before = depths_below(ids, [0, *common], window)
     after = depths_below(ids[::-1], [0, *common[::-1]], window)[::-1]
     depth = np.maximum(before, after)
-    hit = np.flatnonzero(depth)
+    hit = np.flatnonzero((depth > 0) & batch["start"].is_valid().to_numpy(zero_copy_only=False))
     rows = batch.select(["id", "tag", "start"]).take(pa.array(hit))
     return rows.append_column("end", pa.array(rows["start"].to_numpy() + depth[hit]))
 
@@ -170,7 +175,7 @@ def _places(stretches: DataFrame, window: int) -> DataFrame:
 
 def _suffixes(stretches: DataFrame, window: int) -> DataFrame:
     """The suffixes that start at ``cuts`` of each stretch, with fingerprints of their leading words."""
-    sizes = [min(size, window) for size in PREFIX_WORDS]
+    sizes = [min(size, window) for size in (*PREFIX_WORDS, window)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -199,25 +204,6 @@ def _suffixes(stretches: DataFrame, window: int) -> DataFrame:
     return stretches.mapInArrow(run, "id long, tag long, start long, prefixes array<long>, words binary")
 
 
-def _windows(suffixes: DataFrame, window: int) -> DataFrame:
-    """Every window of the suffixes, as two fingerprints."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words, first = stored_words(batch["words"])
-            if not len(words):
-                continue
-            count = np.diff(first) - window + 1
-            row = np.repeat(np.arange(len(batch)), count)
-            at = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-            rows = batch.select(["id", "tag", "start"]).take(pa.array(row))
-            node, head = (window_hashes(words, size)[first[row] + at].view(np.int64) for size in (window, (window + 1) // 2))
-            yield pa.RecordBatch.from_arrays(
-                [rows["id"], rows["tag"], pa.array(rows["start"].to_numpy() + at), pa.array(node), pa.array(head)],
-                ["id", "tag", "start", "node", "head"])
-
-    return suffixes.mapInArrow(run, "id long, tag long, start long, node long, head long")
-
-
 def _tagged(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     text = F.coalesce(F.col(text_col), F.lit(""))
     return docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"), F.xxhash64(text).alias("tag"),
@@ -256,27 +242,30 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                          .select("id", "tag", "start", "words", "cuts"), window)
 
     crowded = stored(suffixes.select(F.explode("prefixes").alias("prefix"), (F.octet_length("words") / 8).alias("n"))
-                     .groupBy("prefix").agg(F.sum("n").alias("n")).filter(F.col("n") > GROUP_WORDS).select("prefix"),
-                     "crowded-prefixes")
+                     .groupBy("prefix").agg(F.sum("n").alias("n")).filter(F.col("n") > GROUP_WORDS)
+                     .select("prefix", F.ceil(F.col("n") / GROUP_WORDS).cast("int").alias("parts")), "crowded-prefixes")
     fitting = []
-    for k in range(len(PREFIX_WORDS)):
+    for k in range(len(PREFIX_WORDS) + 1):
         own = F.get("prefixes", F.lit(k))
-        suffixes = suffixes.join(crowded.select(F.col("prefix").alias(f"crowded{k}")), own == F.col(f"crowded{k}"), "left")
+        suffixes = suffixes.join(crowded.select(F.col("prefix").alias(f"crowded{k}"), F.col("parts").alias(f"parts{k}")),
+                                 own == F.col(f"crowded{k}"), "left")
         fitting.append(F.when(F.col(f"crowded{k}").isNull(), own))
-    suffixes = suffixes.select("id", "tag", "start", F.coalesce(*fitting).alias("prefix"), "words")
-
-    windows = stored(_windows(suffixes.filter("prefix IS NULL"), window), "crowded-windows")
-    nodes = stored(windows.groupBy("node", "head").agg(F.min("id").alias("lo"), F.max("id").alias("hi"))
-                   .filter("lo < hi").drop("hi"), "shared-windows")
-    found = (windows.join(nodes, ["node", "head"]).filter("id > lo")
-             .select("id", "tag", "start", (F.col("start") + window).alias("end")))
+    chosen = F.coalesce(*fitting)
+    suffixes = suffixes.select("id", "tag", "start", "words", F.coalesce(chosen, own).alias("prefix"),
+                               F.when(chosen.isNull(), F.col(f"parts{k}")).alias("parts"))
+    part = F.pmod(F.xxhash64("id", "tag", "start"), F.col("parts")).cast("int")
+    different = (suffixes.filter("parts IS NOT NULL").groupBy("prefix", "parts", "words").agg(F.min("id").alias("id"))
+                 .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
+    suffixes = (suffixes.withColumn("part", F.coalesce(part, F.lit(0))).drop("parts")
+                .unionByName(different.drop("parts"), allowMissingColumns=True)
+                .withColumn("prefix", F.xxhash64("prefix", "part")).select("id", "tag", "start", "prefix", "words"))
 
     def trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "prefix"):
             yield tree_repeats(batch, window)
 
-    found = found.unionAll(suffixes.filter("prefix IS NOT NULL").repartition("prefix").sortWithinPartitions("prefix", "words")
-                           .mapInArrow(trees, "id long, tag long, start long, end long"))
+    found = (suffixes.repartition("prefix").sortWithinPartitions("prefix", "words")
+             .mapInArrow(trees, "id long, tag long, start long, end long"))
     return (found.groupBy("id", "tag").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
             .withColumn("copy", F.lit(False))
             .unionAll(copies.select("id", "tag", F.array().cast("array<struct<start:bigint,end:bigint>>"), F.lit(True))))
