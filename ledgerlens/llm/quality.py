@@ -1,7 +1,8 @@
 """Quality rules from how far a text's distributions lie from those of its language.
 
-Each text has two histograms: of character classes and of common words. The reference of
-a language is the sum over all its texts that pass the basic rules. A text is dropped if
+Each text has two histograms: of character classes and of its language's common words,
+which are those that occur in most of the language's texts. The reference of a language is
+the sum over all its texts that pass the basic rules. A text is dropped if
 the Jensen-Shannon distance of either histogram from the reference is too large, or if it
 has far fewer common words than the reference, as lists and menus do. What is too far
 follows from the spread over the language's own texts. Short texts have noisy histograms,
@@ -13,20 +14,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.words import WORD_PATTERN
 from ledgerlens.llm.workers import stored
 
-#: Frequent function words of English, German, French and Spanish.
-COMMON_WORDS = (
-    "the of and to in that is for with on it was by are this "
-    "der die und zu den das von mit ist nicht ein ich "
-    "le la les et des un une que dans qui pour est du "
-    "el los las y en una por con no para del se").split()
+#: Words that stand for a language, as they occur in the most of its texts.
+COMMON_WORDS = 20
 #: One letter stands for each common word, the first one for all other words.
-_LETTERS = "".join(chr(0x100 + k) for k in range(len(COMMON_WORDS) + 1))
+_LETTERS = "".join(chr(0x100 + k) for k in range(COMMON_WORDS + 1))
+_BLANK = r"[\x20\x09-\x0D]+"
 CLASSES = ("letter", "space", "digit", "mark", "symbol", "other")
 
 MIN_WORDS = 50
@@ -63,14 +61,26 @@ def repeat_words(words: Column) -> Column:
     return F.when(F.size(words) >= 3, bound(F.sort_array(places), covered)).otherwise(0).cast("long")
 
 
-def text_features(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Add the counts that the rules use, the histograms ``classes`` and ``common`` among them."""
+def common_words(docs: DataFrame, lang_col: str = "lang", text_col: str = "text") -> DataFrame:
+    """For each language ``known``, the words of letters that occur in the most of its texts, in lower case.
+
+    Texts count, not occurrences, so a text that repeats itself has no more weight than others.
+    """
+    words = F.explode(F.array_distinct(F.split(F.lower(text_col), _BLANK, -1)))
+    counts = (docs.select(lang_col, words.alias("word")).filter(F.col("word").rlike(r"^\p{L}+\z"))
+              .groupBy(lang_col, "word").agg(F.count("*").alias("n")))
+    place = F.row_number().over(Window.partitionBy(lang_col).orderBy(F.desc("n"), "word"))
+    return (counts.withColumn("place", place).filter(F.col("place") <= COMMON_WORDS)
+            .groupBy(lang_col).agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("known")))
+
+
+def text_features(docs: DataFrame, text_col: str = "text", known_col: str = "known") -> DataFrame:
+    """Add the counts that the rules use, and the histograms ``classes`` and ``common``, the latter of the known words."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    blank = r"[\x20\x09-\x0D]+"
     df = docs.withColumn("_words", F.regexp_extract_all(text, F.lit(WORD_PATTERN), F.lit(0)))
     words = F.col("_words")
     lines = F.filter(F.split(text, "\n", -1), lambda x: x.rlike(WORD_PATTERN))
-    known = F.array(*map(F.lit, COMMON_WORDS))
+    known = F.coalesce(F.col(known_col), F.array().cast("array<string>"))
     df = df.select(
         "*", F.size(words).cast("long").alias("n_words"),
         F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
@@ -79,7 +89,7 @@ def text_features(docs: DataFrame, text_col: str = "text") -> DataFrame:
         F.array_join(F.transform(words, lambda w: F.substring(
             F.lit(_LETTERS), F.array_position(known, F.lower(w)).cast("int") + 1, F.lit(1))), "").alias("_letters"),
         F.regexp_replace(text, r"\p{L}+", "").alias("_rest"), F.length(text).alias("_length"))
-    rest = F.regexp_replace(F.col("_rest"), blank, "")
+    rest = F.regexp_replace(F.col("_rest"), _BLANK, "")
     df = df.drop("_words").withColumn("_rest", rest)
     rest = F.col("_rest")
 
@@ -134,16 +144,17 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     fails; repeated rows are judged alike. A language none of whose texts pass the basic
     rules has no reference, and its distances are null.
     """
-    features = text_features(docs.select(id_col, F.coalesce(F.col(lang_col), F.lit("")).alias("_lang"),
-                                         F.col(text_col).alias("_text")), "_text").drop("_text")
+    docs = docs.select(id_col, F.coalesce(F.col(lang_col), F.lit("")).alias("_lang"), F.col(text_col).alias("_text"))
+    # What is joined by language is stored first: one row each, so Spark knows its size, and can
+    # broadcast it or split the texts of a language that holds most of them.
+    known = stored(common_words(docs, "_lang", "_text"), "common-words")
+    features = text_features(docs.join(known, "_lang", "left"), "_text").drop("_text", "known")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     features = stored(features.withColumn("base_failed", failed), "quality-features")
     sizes = {"classes": len(CLASSES), "common": len(_LETTERS)}
     sums = [F.array(*[F.sum(F.when(~F.col("base_failed"), F.col(c)[k])).cast("double") for k in range(n)])
             .alias(f"_{c}") for c, n in sizes.items()]
     common = F.col("common").cast("array<double>")
-    # What is joined by language is stored first: one row each, so Spark knows its size, and can
-    # broadcast it or split the texts of a language that holds most of them.
     references = stored(features.groupBy("_lang").agg(*sums), "language-references")
     judged = features.join(references, "_lang", "left").select(
         id_col, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
