@@ -4,8 +4,10 @@ Lines that begin with ``>`` quote another message, ``>>`` a quote within a quote
 on. Each quoted passage, and each paragraph and line of it, is normalised, hashed and looked
 up among the texts that messages wrote themselves and the parts of these, so a reply may
 quote a message in part or answer between its lines. The longest match of the outermost
-quotes tells which message is replied to, the latest one if several have that text. Replies form trees, which are followed up to their first message by doubling
-steps. Everything is built-in column functions.
+quotes tells which message is replied to, the latest one if several have that text. A short
+part such as a greeting counts only if the message quotes nothing longer that could tell.
+Replies form trees, which are followed up to their first message by doubling steps.
+Everything is built-in column functions.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from ledgerlens.llm.workers import stored, unused_name
 
 #: Equal stretches of the id range in which messages with one text are searched separately.
 STRETCHES = 256
-#: Shorter parts of a text, such as greetings, don't tell whose they are. Whole messages may be shorter.
+#: Shorter parts of a text, such as greetings, don't tell whose they are if longer ones could.
 PART_CHARS = 12
 _QUOTE = r"^((?:[ \t]*>)*)[ \t]?"
 
@@ -51,8 +53,8 @@ def parts_of(passage: Column) -> Column:
 
 
 def _keys(text: Column) -> tuple[Column, Column]:
-    """Hashes of a text as a whole message and as a part of one; null for parts that are too short."""
-    return F.xxhash64(text, F.lit("whole")), F.when(F.length(text) >= PART_CHARS, F.xxhash64(text))
+    """Hashes of a text as a whole message and as a part of one."""
+    return F.xxhash64(text, F.lit("whole")), F.xxhash64(text)
 
 
 def _originals_before(quotes: DataFrame, originals: DataFrame) -> DataFrame:
@@ -104,7 +106,7 @@ def link_replies(messages: DataFrame, id_col: str = "message_id", text_col: str
     Replaces the text by the message's own words, without quotes, and adds ``conversation_id``
     (id of its first message), ``parent_id`` (message replied to, or null) and ``reply_order``
     (replies since the first message); order a conversation by that and the id. Messages
-    that quote nothing known, or only very short parts of messages, start a conversation. Null texts have no words and no quotes.
+    that quote nothing known start a conversation. Null texts have no words and no quotes.
     Repeated rows stay, with equal results; rows without an id are alone, with null ids.
     Input columns with the names of the added ones are replaced.
     """
@@ -115,11 +117,15 @@ def link_replies(messages: DataFrame, id_col: str = "message_id", text_col: str
     own_parts = F.flatten(F.transform(F.filter("parts", lambda p: p["level"] == 0), lambda p: parts_of(p["text"])))
     wholes = parts.select("at", normalised(own).alias("text")).filter("text != ''").select(_keys(F.col("text"))[0].alias("hash"), "at")
     pieces = (parts.select("at", F.explode(F.array_distinct(own_parts)).alias("text"))
-              .select(_keys(F.col("text"))[1].alias("hash"), "at").filter("hash IS NOT NULL"))
+              .select(_keys(F.col("text"))[1].alias("hash"), "at"))
     originals = stored(wholes.unionAll(pieces), "original-texts")
-    quotes = (parts.select("at", F.explode(F.filter("parts", lambda p: p["level"] > 0)).alias("part"))
-              .select("at", F.col("part.level").alias("level"), F.explode(parts_of(F.col("part.text"))).alias("text"))
-              .select("at", "level", (-F.length("text")).alias("longest"), F.posexplode(F.array(*_keys(F.col("text")))).alias("partial", "hash"))
+    quoted = F.filter("parts", lambda p: p["level"] > 0)
+    longest = F.array_max(F.transform(quoted, lambda p: F.length(normalised(p["text"]))))
+    whole, part = _keys(F.col("text"))
+    tells = (F.length("text") >= PART_CHARS) | (F.col("longest") < PART_CHARS)
+    quotes = (parts.select("at", longest.alias("longest"), F.explode(quoted).alias("part"))
+              .select("at", "longest", F.col("part.level").alias("level"), F.explode(parts_of(F.col("part.text"))).alias("text"))
+              .select("at", "level", (-F.length("text")).alias("longest"), F.posexplode(F.array(whole, F.when(tells, part))).alias("partial", "hash"))
               .filter("hash IS NOT NULL").select("at", "hash", F.struct("level", "longest", "partial").alias("rank")))
     quotes = stored(quotes, "quoted-texts")
     parents = (_originals_before(quotes, originals).groupBy("at")
