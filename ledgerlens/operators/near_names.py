@@ -23,20 +23,33 @@ def _shortened(text: Column) -> Column:
     return F.array_distinct(F.concat(F.array(F.xxhash64(text)), F.transform(once, lambda x: F.xxhash64(x["t"])), F.flatten(twice)))
 
 
+def _forms(names: DataFrame, column: str) -> DataFrame:
+    """Each distinct name of a column with each of its shortened forms."""
+    tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (names.select(column).distinct().repartition(tasks)
+            .select(column, F.explode(_shortened(F.col(column))).alias("form")))
+
+
+def _sharing_a_form(staff: DataFrame, payroll: DataFrame) -> DataFrame:
+    """Pairs of names, ``ours`` and ``theirs``, that have a shortened form in common."""
+    return _forms(staff, "ours").join(_forms(payroll, "theirs").hint("merge"), "form").select("ours", "theirs").distinct()
+
+
 def near_names(staff: DataFrame, payroll: DataFrame) -> DataFrame:
     """All pairs of a ``staff`` row (``emp_id``, ``name``) and a distinct ``employee_name`` of ``payroll`` within DISTANCE.
 
     ``distance`` counts single characters to insert, delete or replace, in lower case; ``payroll_rows``
     is how often the payroll has exactly that name. Two names within two edits become equal when
     each loses at most two characters, so only names with such a shortened form in common are
-    compared. A name has about as many forms as half the square of its length.
+    compared. A name has about as many forms as half the square of its length. Spark takes a table
+    of forms for no larger than that of its names, so it is told to sort and merge, and not to
+    collect one side, and the names are dealt to all tasks before their forms are made.
     """
     checkpoint_root(staff.sparkSession)
     counts = payroll.where("employee_name IS NOT NULL").groupBy("employee_name").agg(F.count("*").alias("payroll_rows"))
     counts = counts.withColumn("theirs", F.lower("employee_name")).checkpoint()
     staff = staff.where("name IS NOT NULL").withColumn("ours", F.lower("name"))
-    ours = staff.select("ours").distinct().select("ours", F.explode(_shortened(F.col("ours"))).alias("form"))
-    theirs = counts.select("theirs").distinct().select("theirs", F.explode(_shortened(F.col("theirs"))).alias("form"))
-    near = (ours.join(theirs, "form").select("ours", "theirs").distinct()
+    near = (_sharing_a_form(staff, counts)
             .withColumn("distance", F.levenshtein("ours", "theirs")).where(F.col("distance") <= DISTANCE).checkpoint())
-    return staff.join(near, "ours").join(counts, "theirs").select("emp_id", "name", "employee_name", "distance", "payroll_rows")
+    return (staff.join(near.hint("merge"), "ours").join(counts.hint("merge"), "theirs")
+            .select("emp_id", "name", "employee_name", "distance", "payroll_rows"))

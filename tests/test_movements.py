@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, normalized
+from ledgerlens.operators import near_names
 from ledgerlens.operators.groups import connected_groups
 from ledgerlens.plans import account_reports as R
 from ledgerlens.plans import deliveries as D
@@ -109,6 +110,17 @@ def test_near_names_match_their_sql(spark, data_root, folder):
     assert_same_rows(staff.near_payroll_names(spark, f"{data_root}/{folder}"), f"{data_root}/{folder}", ["employee", "payroll"], staff.NEAR_NAMES_SQL)
 
 
+def test_forms_of_names_are_never_broadcast(spark, tmp_path):
+    # names made up for the test; stored, as Spark knows the size of files and not of rows
+    spark.range(500).select(F.col("id").alias("emp_id"), F.concat(F.lit("name "), "id").alias("name")).write.parquet(f"{tmp_path}/staff")
+    ours = spark.read.parquet(f"{tmp_path}/staff")
+    found = staff.near_names(ours, ours.select(F.col("name").alias("employee_name")))
+    forms = near_names._forms(ours, "name")
+    assert forms.rdd.getNumPartitions() == 4
+    for df in (found, near_names._sharing_a_form(ours.toDF("emp_id", "ours"), ours.toDF("emp_id", "theirs"))):
+        assert "Broadcast" not in df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_short_and_swapped_names(spark):
     ours = spark.createDataFrame([(1, ""), (2, "ab"), (3, "Anna"), (4, None)], "emp_id long, name string")
     theirs = spark.createDataFrame([("ba",), ("nana",), ("Annabel",), ("ANNE",), ("ANNE",), ("",), (None,)], "employee_name string")
