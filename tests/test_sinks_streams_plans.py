@@ -127,6 +127,23 @@ def test_account_totals_take_a_lower_line_that_arrives_late(spark):
     assert got == {"A": (3, 4), "B": (2, None)}
 
 
+APPENDING = [
+    (ST.start_account_totals, "table/transactions"),
+]
+
+
+@pytest.mark.parametrize(("start", "table"), APPENDING)
+def test_a_batch_writes_what_it_changes_and_not_the_whole_table(spark, start, table):
+    base = _scratch("appended")
+    columns = "Account_No string, DATE string, WITHDRAWAL_AMT double, DEPOSIT_AMT double, LINE_ID long"
+    # lines made up for the test
+    for rows in ([("A", f"2024-01-{day}", 5.0, None, day) for day in range(10, 30)], [("B", "2024-02-01", None, 1.0, 40)]):
+        spark.createDataFrame(rows, columns).coalesce(1).write.mode("append").parquet(f"{base}/in")
+        start(spark, f"{base}/in", f"{base}/table", f"{base}/state").awaitTermination()
+    written = {r.number: r.folder for r in spark.read.parquet(f"{base}/{table}/finished").collect()}
+    assert {number: spark.read.parquet(folder).count() for number, folder in written.items()} == {0: 0, 1: 20, 2: 1}
+
+
 def _landing(spark, data_root, files=3):
     landing = os.path.join(_scratch("landing"), "in")
     lines = spark.read.parquet(f"{_small(data_root)}/bank_txn.parquet")
