@@ -129,6 +129,7 @@ def test_account_totals_take_a_lower_line_that_arrives_late(spark):
 
 APPENDING = [
     (ST.start_account_totals, "table/transactions"),
+    (ST.start_deduplication, "table"),
 ]
 
 
