@@ -127,9 +127,20 @@ def test_account_totals_take_a_lower_line_that_arrives_late(spark):
     assert got == {"A": (3, 4), "B": (2, None)}
 
 
+def _start_unmatched(spark, landing, table, state):
+    """Every line comes with a delivery made up for the test; those of January are delivered first."""
+    feed = f"{landing}-feed"
+    month = "2024-02%" if os.path.exists(feed) else "2024-01%"
+    lines = spark.read.parquet(landing).where(F.col("DATE").like(month))
+    delivered = lines.select(F.col("LINE_ID").alias("FEED_ID"), "LINE_ID", "Account_No", F.col("DATE").cast("timestamp_ntz").alias("ARRIVED_AT"))
+    delivered.coalesce(1).write.mode("append").parquet(feed)
+    return ST.start_unmatched_deliveries(spark, landing, feed, table, state)
+
+
 APPENDING = [
     (ST.start_account_totals, "table/transactions"),
     (ST.start_deduplication, "table"),
+    (_start_unmatched, "table"),
 ]
 
 
