@@ -141,6 +141,7 @@ APPENDING = [
     (ST.start_account_totals, "table/transactions"),
     (ST.start_deduplication, "table"),
     (_start_unmatched, "table"),
+    (ST.start_activity_bursts, "table"),
 ]
 
 
