@@ -142,6 +142,7 @@ APPENDING = [
     (ST.start_deduplication, "table"),
     (_start_unmatched, "table"),
     (ST.start_activity_bursts, "table"),
+    (ST.start_daily_totals, "table"),
 ]
 
 
