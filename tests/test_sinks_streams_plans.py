@@ -158,6 +158,18 @@ def test_a_batch_writes_what_it_changes_and_not_the_whole_table(spark, start, ta
     assert {number: spark.read.parquet(folder).count() for number, folder in written.items()} == {0: 0, 1: 20, 2: 1}
 
 
+@pytest.mark.parametrize("start", [ST.start_activity_bursts, _start_unmatched])
+def test_state_on_disk_is_not_read_again_to_count_it(spark, start):
+    base = _scratch("uncounted")
+    # a line made up for the test
+    spark.createDataFrame([("A", "2024-01-10", 5.0, None, 1)], "Account_No string, DATE string, WITHDRAWAL_AMT double, "
+                          "DEPOSIT_AMT double, LINE_ID long").write.parquet(f"{base}/in")
+    query = start(spark, f"{base}/in", f"{base}/table", f"{base}/state")
+    query.awaitTermination()
+    (state,) = query.recentProgress[0].stateOperators
+    assert (state.numRowsUpdated, state.numRowsTotal) == (1, 0)
+
+
 def _landing(spark, data_root, files=3):
     landing = os.path.join(_scratch("landing"), "in")
     lines = spark.read.parquet(f"{_small(data_root)}/bank_txn.parquet")
