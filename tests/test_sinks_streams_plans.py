@@ -158,6 +158,21 @@ def test_a_batch_writes_what_it_changes_and_not_the_whole_table(spark, start, ta
     assert {number: spark.read.parquet(folder).count() for number, folder in written.items()} == {0: 0, 1: 20, 2: 1}
 
 
+def test_deduplication_stores_keys_and_finds_their_lines(spark):
+    base = _scratch("lean")
+    columns = "Account_No string, DATE string, TRANSACTION_DETAILS string, WITHDRAWAL_AMT double, LINE_ID long"
+    # lines made up for the test: 3 replaces 7 and comes twice, 9 has another key
+    for rows in ([("A", "2024-01-01", "late", 5.0, 7)], [("A", "2024-01-01", "first", 5.0, 3)] * 2 + [("A", None, None, 5.0, 9)]):
+        spark.createDataFrame(rows, columns).coalesce(1).write.mode("append").parquet(f"{base}/in")
+        ST.start_deduplication(spark, f"{base}/in", f"{base}/table", f"{base}/state").awaitTermination()
+    for entry in spark.read.parquet(f"{base}/table/finished").collect():
+        assert spark.read.parquet(entry.folder).columns == [*L.TRANSACTION_KEY, "LINE_ID"]
+    # a line that has arrived since, but that the stream has not seen
+    spark.createDataFrame([("B", "2024-01-01", "new", 5.0, 1)], columns).write.mode("append").parquet(f"{base}/in")
+    found = ST.read_deduplicated(spark, f"{base}/table").select("LINE_ID", "TRANSACTION_DETAILS").collect()
+    assert sorted(map(tuple, found)) == [(3, "first"), (9, None)]
+
+
 @pytest.mark.parametrize("start", [ST.start_activity_bursts, _start_unmatched])
 def test_state_on_disk_is_not_read_again_to_count_it(spark, start):
     base = _scratch("uncounted")
