@@ -10,6 +10,7 @@ enters only the pairs that these form with their neighbours.
 from __future__ import annotations
 
 import base64
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from heapq import heapify, heappop, heappush
 from itertools import batched, chain, pairwise
@@ -25,7 +26,7 @@ from ledgerlens.llm.workers import prepare_workers, return_memory, unused_name
 #: Splits texts as the public rank files expect.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words held at a time, and words remembered from one batch to the next.
-BATCH_WORDS, KNOWN_WORDS = 100_000, 150_000
+BATCH_WORDS, KNOWN_WORDS = 100_000, 300_000
 #: Longer texts are split bit by bit.
 LONG_TEXT = 1 << 20
 #: Stands where no token does.
@@ -56,13 +57,16 @@ class BytePairs:
         start = self.of_byte[line]
         symbols, places = start.tolist(), self._places(start)
         after, before = [*range(1, len(symbols) + 1)], [*range(-1, len(symbols) - 1)]
-        merge = self.merges.get
+        merge, word_ends = self.merges.get, ends.tolist()
         agenda = [*places]
         heapify(agenda)
         while agenda:
             rank = heappop(agenda)
-            own = sorted(places.pop(rank))
-            for k, at in enumerate(own):
+            put_off, word_end = [], 0
+            for at in sorted(places.pop(rank)):
+                if at < word_end:
+                    put_off.append(at)
+                    continue
                 right = after[at]
                 if merge(symbols[at] << 32 | symbols[right]) != rank:
                     continue  # another merge has taken one of the two
@@ -85,10 +89,11 @@ class BytePairs:
                         places[new] = [left]
                         heappush(agenda, new)
                     sooner |= new < rank
-                if sooner and k + 1 < len(own):  # a merge of lower rank comes before the rest of this one
-                    places[rank] = own[k + 1:]
-                    heappush(agenda, rank)
-                    break
+                if sooner:  # a merge of lower rank comes before the rest of this one in the word
+                    word_end = word_ends[bisect_left(word_ends, at)]
+            if put_off:
+                places[rank] = put_off
+                heappush(agenda, rank)
         final = np.array(symbols)
         left = final != NONE
         ids = final[left].astype("<i4").tobytes()
@@ -107,7 +112,7 @@ class BytePairs:
     def learn(self, words: set[str]) -> None:
         """Encode words that are not known yet. One that is a token itself needs no merges."""
         if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
+            self.known = {word: self.known[word] for word in words & self.known.keys()}  # the common ones stay
         new = {word: word.encode() for word in words - self.known.keys()}
         rest = []
         for word, data in new.items():

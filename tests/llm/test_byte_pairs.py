@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import struct
+from heapq import heappop
 
 import pytest
 import tiktoken
@@ -56,6 +57,29 @@ def test_ranks_that_turn_back():
     assert [list(memoryview(c).cast("i")) for c in BytePairs(lines).encode(texts)] == [odd.encode_ordinary(t) for t in texts]
 
 
+def test_a_merge_waits_only_in_its_own_word():
+    """Words are independent: a pair of lower rank in one of them doesn't put off the same merge in the others."""
+    own = {bytes([b]): b for b in range(256)} | {b"abx": 256, b"ab": 257}
+    coder = BytePairs(b"\n".join(base64.b64encode(t) + b" %d" % r for t, r in own.items()))
+    pops = []
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("ledgerlens.llm.byte_pairs.heappop", lambda heap: pops.append(heap[0]) or heappop(heap))
+        coded = coder.replay([b"abx"] * 50)
+    assert coded == [(256).to_bytes(4, "little")] * 50
+    assert len(pops) == 2
+
+
+def test_common_words_stay_known(coder, monkeypatch):
+    monkeypatch.setattr("ledgerlens.llm.byte_pairs.KNOWN_WORDS", 1)
+    coder.learn({"qzxa", "qzxb"})
+    replayed = []
+    replay = coder.replay
+    monkeypatch.setattr(coder, "replay", lambda words: replayed.extend(words) or replay(words))
+    coder.learn({"qzxa", "qzxc"})
+    assert replayed == [b"qzxc"]
+    assert "qzxb" not in coder.known
+
+
 def test_column_and_digests(spark, tmp_path, library):
     long = "Über 12 words, \n\n  and so on " * (LONG_TEXT // 25) + " " * 5000 + "x" * 5000
     rows = [(1, "It's a test  "), (2, None), (3, ""), (4, "<|endoftext|>"), (4, long), (None, "It's a test  ")]
