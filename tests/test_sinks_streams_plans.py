@@ -185,6 +185,22 @@ def test_state_on_disk_is_not_read_again_to_count_it(spark, start):
     assert (state.numRowsUpdated, state.numRowsTotal) == (1, 0)
 
 
+def test_daily_totals_keep_their_few_days_in_few_partitions(spark):
+    base = _scratch("days")
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    # a line made up for the test
+    spark.createDataFrame([("A", "2024-01-10", 5.0, None, 1)], "Account_No string, DATE string, WITHDRAWAL_AMT double, "
+                          "DEPOSIT_AMT double, LINE_ID long").write.parquet(f"{base}/in")
+    spark.conf.set("spark.sql.shuffle.partitions", "9")
+    try:
+        ST.start_daily_totals(spark, f"{base}/in", f"{base}/table", f"{base}/state").awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "9"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    partitions = [name for name in os.listdir(f"{base}/state/state/0") if name.isdigit()]
+    assert len(partitions) == ST.DAY_STATE_PARTITIONS
+
+
 def _landing(spark, data_root, files=3):
     landing = os.path.join(_scratch("landing"), "in")
     lines = spark.read.parquet(f"{_small(data_root)}/bank_txn.parquet")
