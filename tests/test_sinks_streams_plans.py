@@ -178,7 +178,7 @@ def test_state_on_disk_is_not_read_again_to_count_it(spark, start):
     base = _scratch("uncounted")
     # a line made up for the test
     spark.createDataFrame([("A", "2024-01-10", 5.0, None, 1)], "Account_No string, DATE string, WITHDRAWAL_AMT double, "
-                          "DEPOSIT_AMT double, LINE_ID long").write.parquet(f"{base}/in")
+                          "DEPOSIT_AMT double, LINE_ID long").coalesce(1).write.parquet(f"{base}/in")
     query = start(spark, f"{base}/in", f"{base}/table", f"{base}/state")
     query.awaitTermination()
     (state,) = query.recentProgress[0].stateOperators
