@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from ledgerlens.functions.ledger import check_day
 from ledgerlens.plans import statement_job as J
 from ledgerlens.plans.ledger import DUPLICATE_REPORT_SCHEMA, TOTALS_SCHEMA, curate
+from ledgerlens.sources import sinks, statement_csv
 from ledgerlens.sources.audit import schema_audit
 from ledgerlens.sources.sinks import read_csv_back, write_csv
 from ledgerlens.sources.statement_csv import STATEMENT_SCHEMA, read_csv_declared, read_csv_inferred
@@ -106,6 +107,47 @@ def test_days_mixed_with_times_are_text(spark, tmp_path):
     assert read_csv_inferred(spark, str(tmp_path / "mixed")).dtypes == [("a", "string"), ("b", "date")]
 
 
+@pytest.mark.parametrize("rows", [LINES, [], [line(k, "2024-01-02", f"no break {k}", out=1.0) for k in range(50)]])
+def test_parts_joined_into_one_file_are_the_file_one_task_writes(spark, tmp_path, monkeypatch, rows):
+    monkeypatch.setattr(sinks, "CSV_PART_ROWS", 2)
+    lines = spark.createDataFrame(rows, RAW).select(*STATEMENT_SCHEMA.names)
+    texts = []
+    for form in ("coalesce", "join", "join"):
+        write_csv(lines, str(tmp_path / "one file" / form), single_file=form)
+        (file,) = (tmp_path / "one file" / form).glob("[!._]*")
+        texts.append(file.read_bytes())
+    assert texts[0] == texts[1] == texts[2]
+    assert not list((tmp_path / "one file" / "join").glob("_parts*"))
+
+
+# texts made up for the test, with line breaks and quotes in awkward places
+BROKEN = ["two\nlines", '"', '\n"\n', "a\n\n\nb", '","', 'x"\n,"\r\ny', "lone\rreturn", "\n" * 40, " padded ", None, "plain", "é,\nü"]
+
+
+@pytest.mark.parametrize("split_bytes", [12, 100])
+@pytest.mark.parametrize("texts", [BROKEN, ["plain", 'a "quote"', None]])
+def test_many_tasks_read_one_file_with_line_breaks_in_cells(spark, tmp_path, monkeypatch, split_bytes, texts):
+    monkeypatch.setattr(statement_csv, "SPLIT_BYTES", split_bytes)
+    lines = spark.createDataFrame([(k, text, "2024-01-02", 0.5) for k, text in enumerate(texts)],
+                                  "`a\nnumber` int, text string, day string, amount double")
+    write_csv(lines, str(tmp_path / "export"), single_file="coalesce")
+    whole = read_csv_inferred(spark, str(tmp_path / "export"))
+    split = read_csv_inferred(spark, str(tmp_path / "export"), splittable=True)
+    assert split.dtypes == whole.dtypes == [("a\nnumber", "int"), ("text", "string"), ("day", "date"), ("amount", "double")]
+    assert sorted(split.collect()) == sorted(whole.collect())
+    assert [r.text for r in sorted(split.collect())] == texts
+
+
+def test_splittable_files_of_other_forms(spark, tmp_path):
+    # cells made up for the test
+    for name, text in {"windows": 'a,b\r\n1,x\r\n2,"y\nz"\r\n', "header": "a,b\n", "broken header": '"a\nb",c\n',
+                       "column": "a\n  \nx\n", "equal to the header": 'a,b\na,b\n"1\n",2\n'}.items():
+        (tmp_path / name).write_bytes(text.encode())
+        whole, split = (read_csv_inferred(spark, str(tmp_path / name), splittable=s) for s in (False, True))
+        assert split.dtypes == whole.dtypes
+        assert sorted(split.collect()) == sorted(whole.collect())
+
+
 @pytest.mark.parametrize("bound", ["2024-W01-1", "20240101", "2024-1-01", "2024-02-30"])
 def test_malformed_bounds_are_errors(bound):
     with pytest.raises(ValueError):
